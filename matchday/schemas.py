@@ -87,6 +87,14 @@ RESPONSES = T.StructType(
     ]
 )
 
+RAW_TEAMS = T.StructType(
+    [
+        *TEAMS.fields,
+        T.StructField("run_id", T.StringType(), True),
+        T.StructField("loaded_at", T.TimestampType(), True),
+    ]
+)
+
 REQUESTS = T.StructType(
     [
         T.StructField("provider", T.StringType(), True),

@@ -51,18 +51,22 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "nullValue": "",
     "emptyValue": '""',
-    "quoteAll": "false",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# On read, an unquoted empty field must become NULL and a quoted one ``''``:
+# the null marker is a character that never occurs in the data.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001", "emptyValue": "", "multiLine": "true"}
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header where NULL is an empty field and ``''`` is ``""``.
 
-    Leading and trailing spaces are kept. The data goes to one file so the
-    requested row order survives; use it for reports, not for bulk data.
+    Leading and trailing spaces are kept; fields with commas, quotes or line
+    breaks are quoted with doubled quotes. The rows go to one file so that the
+    order of a sorted DataFrame survives; use it for reports, not bulk data.
     """
     writer = df.coalesce(1).write.mode("overwrite")
     for key, value in CSV_OPTIONS.items():
@@ -71,9 +75,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV written by :func:`write_csv` back into the same rows."""
+    """Read CSV written by :func:`write_csv` back into exactly the same rows."""
     reader = spark.read.schema(schema)
-    for key, value in CSV_OPTIONS.items():
+    for key, value in CSV_READ_OPTIONS.items():
         reader = reader.option(key, value)
     return reader.csv(path)
 

@@ -69,7 +69,8 @@ def new_version() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet dataset exists at ``path``."""
     try:
         spark.read.format("parquet").load(path).schema
         return True
@@ -123,7 +124,7 @@ class Lake:
 
     # -- reading -------------------------------------------------------------
     def current_version(self, table: str) -> str | None:
-        if not _path_exists(self.spark, self.log_path):
+        if not path_exists(self.spark, self.log_path):
             return None
         log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).where(F.col("table") == table)
         row = log.orderBy(F.col("seq").desc(), F.col("version").desc()).select("version").first()
@@ -152,7 +153,7 @@ class Lake:
 
     def completed_steps(self, job: str, run_id: str, published_marker: str = "__published__") -> dict[str, tuple[str, str]]:
         """``step -> (table, version)`` of the writes a run completed since it last published."""
-        if not _path_exists(self.spark, self.journal_path):
+        if not path_exists(self.spark, self.journal_path):
             return {}
         journal = self.spark.read.schema(_JOURNAL_SCHEMA).parquet(self.journal_path)
         journal = journal.where((F.col("job") == job) & (F.col("run_id") == run_id))
