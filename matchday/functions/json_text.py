@@ -95,7 +95,7 @@ def float_text(v: Column) -> Column:
         mantissa,
         F.lit("e"),
         F.when(exponent < 0, "-").otherwise("+"),
-        F.lpad(F.abs(exponent).cast("string"), 2, "0"),
+        F.format_string("%02d", F.abs(exponent)),
     )
     small = (d != 0) & (F.abs(d) < 1e-4)
     large = F.abs(d) >= 1e16
