@@ -85,3 +85,20 @@ def plan_requests(catalog: DataFrame) -> DataFrame:
         ).alias("url"),
     )
     return api2.unionByName(api1).distinct()
+
+
+def request_url(feed: Column, league_id: Column, season: Column, league_name: Column, country: Column, page: Column) -> Column:
+    """The path of a request, rebuilt from its feed and parameter columns."""
+    with_page = F.concat(
+        F.lit(SEASON_STANDINGS_PATH), league_id.cast("string"), F.lit("&season="), season.cast("string"),
+        F.when(page.isNotNull(), F.concat(F.lit("&page="), page.cast("string"))).otherwise(F.lit("")),
+    )
+    return (
+        F.when(feed == "teams", F.concat(F.lit(TEAMS_PATH), league_id.cast("string")))
+        .when(feed == "standings", F.concat(F.lit(STANDINGS_PATH), league_id.cast("string")))
+        .when(
+            feed == "league_search",
+            F.concat(F.lit(LEAGUE_SEARCH_PATH), percent_encode(league_name), F.lit("&country="), percent_encode(F.lower(country))),
+        )
+        .when(feed == "season_standings", with_page)
+    )
