@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
@@ -80,50 +80,66 @@ def is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "struct<>").isNotNull() & ~F.is_variant_null(v)
 
 
-def float_text(v: Column) -> Column:
-    """Shortest float text with a point, the way Python prints a float.
+# The text rules are built as SQL text and parsed once, which keeps the Python
+# side of building a plan cheap however many fields a job flattens.
+
+_FLOAT_TEXT_SQL = """CASE
+    WHEN isnan({d}) OR abs({d}) = CAST('Infinity' AS DOUBLE) THEN CAST({d} AS STRING)
+    WHEN ({d} != 0 AND abs({d}) < 1e-4) OR abs({d}) >= 1e16 THEN
+        CASE WHEN CAST({d} AS STRING) LIKE '%E%' THEN concat(
+            regexp_replace(regexp_extract(CAST({d} AS STRING), '^(-?[0-9.]+)E', 1), '\\\\.0$', ''),
+            'e',
+            CASE WHEN CAST(regexp_extract(CAST({d} AS STRING), 'E(-?[0-9]+)$', 1) AS INT) < 0 THEN '-' ELSE '+' END,
+            format_string('%02d', abs(CAST(regexp_extract(CAST({d} AS STRING), 'E(-?[0-9]+)$', 1) AS INT))))
+        ELSE CAST({d} AS STRING) END
+    ELSE regexp_replace(
+        regexp_replace(CAST(try_variant_get({v}, '$', 'decimal(38,18)') AS STRING), '0+$', ''), '\\\\.$', '.0')
+END"""
+
+_PY_TEXT_SQL = """CASE
+    WHEN {v} IS NULL THEN ''
+    WHEN is_variant_null({v}) THEN 'None'
+    WHEN {t} = 'STRING' THEN variant_get({v}, '$', 'string')
+    WHEN {t} = 'BOOLEAN' THEN CASE WHEN variant_get({v}, '$', 'boolean') THEN 'True' ELSE 'False' END
+    WHEN {t} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT')
+        OR ({t} RLIKE '^DECIMAL\\\\([0-9]+,0\\\\)$'
+            AND CAST(regexp_extract({t}, '^DECIMAL\\\\(([0-9]+),', 1) AS INT) >= 19) THEN to_json({v})
+    WHEN {t} LIKE 'DECIMAL%' OR {t} IN ('DOUBLE', 'FLOAT') THEN {float_text}
+    ELSE to_json({v})
+END"""
+
+
+def float_text_sql(v: str) -> str:
+    """SQL for the shortest float text with a point, the way Python prints a float.
 
     Plain notation between 1e-4 and 1e16, scientific (``1e+20``, ``1e-05``) outside.
     """
-    d = F.try_variant_get(v, "$", "double")
-    plain = F.cast("string", F.try_variant_get(v, "$", "decimal(38,18)"))
-    plain = F.regexp_replace(F.regexp_replace(plain, r"0+$", ""), r"\.$", ".0")
-    java = d.cast("string")
-    mantissa = F.regexp_replace(F.regexp_extract(java, r"^(-?[0-9.]+)E", 1), r"\.0$", "")
-    exponent = F.regexp_extract(java, r"E(-?[0-9]+)$", 1).cast("int")
-    sci = F.concat(
-        mantissa,
-        F.lit("e"),
-        F.when(exponent < 0, "-").otherwise("+"),
-        F.format_string("%02d", F.abs(exponent)),
-    )
-    small = (d != 0) & (F.abs(d) < 1e-4)
-    large = F.abs(d) >= 1e16
-    return (
-        F.when(F.isnan(d) | F.abs(d).eqNullSafe(float("inf")), java)
-        .when(small | large, F.when(F.contains(java, F.lit("E")), sci).otherwise(java))
-        .otherwise(plain)
-    )
+    d = f"try_variant_get({v}, '$', 'double')"
+    return _FLOAT_TEXT_SQL.format(d=d, v=v)
 
 
-def py_text(v: Column) -> Column:
-    """Text of a VARIANT field under the rules in the module docstring.
+def py_text_sql(v: str, t: str | None = None) -> str:
+    """SQL for the text of a VARIANT field (see the module docstring).
 
-    ``v`` is SQL NULL when the key was absent.
+    ``v`` is SQL NULL when the key was absent; ``t`` may name an already computed
+    ``schema_of_variant(v)``.
     """
-    t = variant_type(v)
-    precision = F.regexp_extract(t, r"^DECIMAL\((\d+),(\d+)\)$", 1).cast("int")
-    scale = F.regexp_extract(t, r"^DECIMAL\((\d+),(\d+)\)$", 2).cast("int")
-    big_integer = t.startswith("DECIMAL") & (scale == 0) & (precision >= 19)
-    return (
-        F.when(v.isNull(), F.lit(""))
-        .when(F.is_variant_null(v), F.lit("None"))
-        .when(t == "STRING", F.variant_get(v, "$", "string"))
-        .when(t == "BOOLEAN", F.when(F.variant_get(v, "$", "boolean"), "True").otherwise("False"))
-        .when(t.isin(*_INTEGER_TYPES) | big_integer, F.to_json(v))
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), float_text(v))
-        .otherwise(F.to_json(v))
+    t = t or f"schema_of_variant({v})"
+    return _PY_TEXT_SQL.format(v=v, t=t, float_text=float_text_sql(v))
+
+
+def with_texts(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
+    """Add text columns for VARIANT fields, computing each value's type once.
+
+    ``fields`` maps output names to VARIANT expressions over ``df``. The values
+    and their types are materialised as columns first, so the (large) text rule
+    refers to them instead of repeating the field lookups in every branch.
+    """
+    staged = df.select(*keep, *[v.alias(f"_v_{name}") for name, v in fields.items()])
+    typed = staged.select(
+        *keep, *[c for name in fields for c in (F.col(f"_v_{name}"), variant_type(F.col(f"_v_{name}")).alias(f"_t_{name}"))]
     )
+    return typed.select(*keep, *[F.expr(py_text_sql(f"`_v_{name}`", f"`_t_{name}`")).alias(name) for name in fields])
 
 
 def json_text(v: Column) -> Column:

@@ -49,28 +49,17 @@ def team_rows(elements: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = keep if keep is not None else [c for c in elements.columns if c != "element"]
     obj = _object(F.col("element"), TEAM_FIELDS)
-    return (
-        elements.select(*keep, obj.alias("o"))
-        .where(F.col("o").isNotNull())
-        .select(
-            *keep,
-            jt.py_text(F.col("o.team_key")).alias("team_id"),
-            jt.py_text(F.col("o.team_name")).alias("team_name"),
-            jt.py_text(F.col("o.team_country")).alias("team_country"),
-            jt.py_text(F.col("o.team_founded")).alias("team_founded"),
-        )
-    )
+    objects = elements.select(*keep, obj.alias("o")).where(F.col("o").isNotNull())
+    names = {"team_id": "team_key", "team_name": "team_name", "team_country": "team_country", "team_founded": "team_founded"}
+    return jt.with_texts(objects, keep, {out: F.col(f"o.{key}") for out, key in names.items()})
 
 
 def standing_rows(elements: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Flatten standing objects to the three text columns of the standings schema."""
     keep = keep if keep is not None else [c for c in elements.columns if c != "element"]
     obj = _object(F.col("element"), STANDING_FIELDS)
-    return (
-        elements.select(*keep, obj.alias("o"))
-        .where(F.col("o").isNotNull())
-        .select(*keep, *[jt.py_text(F.col(f"o.{f}")).alias(f) for f in STANDING_FIELDS])
-    )
+    objects = elements.select(*keep, obj.alias("o")).where(F.col("o").isNotNull())
+    return jt.with_texts(objects, keep, {f: F.col(f"o.{f}") for f in STANDING_FIELDS})
 
 
 def wide_team_rows(elements: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -79,17 +68,17 @@ def wide_team_rows(elements: DataFrame, keep: list[str] | None = None) -> DataFr
     obj = _object(F.col("element"), (*TEAM_FIELDS, "team_badge", "venue", "players"))
     venue = jt.as_object(F.col("o.venue"), VENUE_FIELDS)
     rows = elements.select(*keep, obj.alias("o")).where(F.col("o").isNotNull())
-    rows = rows.select(*keep, "o", venue.alias("v"))
-    return rows.select(
-        *keep,
-        jt.py_text(F.col("o.team_key")).alias("team_id"),
-        jt.py_text(F.col("o.team_name")).alias("team_name"),
-        jt.py_text(F.col("o.team_country")).alias("team_country"),
-        jt.py_text(F.col("o.team_founded")).alias("team_founded"),
-        jt.py_text(F.col("o.team_badge")).alias("team_badge"),
-        *[jt.py_text(F.col(f"v.{f}")).alias(f) for f in VENUE_FIELDS],
-        F.coalesce(F.to_json(F.col("o.players")), F.lit("")).alias("players"),
-    )
+    rows = rows.select(*keep, "o", venue.alias("v"), F.coalesce(F.to_json(F.col("o.players")), F.lit("")).alias("players"))
+    fields = {
+        "team_id": F.col("o.team_key"),
+        "team_name": F.col("o.team_name"),
+        "team_country": F.col("o.team_country"),
+        "team_founded": F.col("o.team_founded"),
+        "team_badge": F.col("o.team_badge"),
+        **{f: F.col(f"v.{f}") for f in VENUE_FIELDS},
+    }
+    texts = jt.with_texts(rows, [*keep, "players"], fields)
+    return texts.select(*keep, *fields, "players")
 
 
 PLAYER_FIELDS = (
@@ -110,11 +99,9 @@ def player_rows(elements: DataFrame, keep: list[str] | None = None) -> DataFrame
     keep = keep if keep is not None else [c for c in elements.columns if c != "element"]
     obj = _object(F.col("element"), ("team_key", "players"))
     teams = elements.select(*keep, obj.alias("o")).where(F.col("o").isNotNull())
-    teams = teams.select(
-        *keep,
-        jt.py_text(F.col("o.team_key")).alias("team_id"),
-        F.posexplode(jt.as_array(F.col("o.players"))).alias("player_pos", "p"),
-    )
+    teams = teams.select(*keep, F.col("o.team_key").alias("team_key"), F.col("o.players").alias("players"))
+    teams = jt.with_texts(teams, [*keep, "players"], {"team_id": F.col("team_key")})
+    teams = teams.select(*keep, "team_id", F.posexplode(jt.as_array(F.col("players"))).alias("player_pos", "p"))
     p = jt.as_object(F.col("p"), PLAYER_FIELDS)
     players = teams.select(*keep, "team_id", "player_pos", p.alias("p")).where(F.col("p").isNotNull())
     return players.select(

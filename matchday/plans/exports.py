@@ -74,7 +74,7 @@ def snapshot_all_runs(spark: SparkSession, responses: DataFrame, path: str) -> t
     Returns ``(rows read back, report of runs left out with the reason)``. Runs
     whose final bodies are not JSON are reported, not fatal.
     """
-    status = ingest.api2_run_status(responses).where(F.col("entity") == "teams")
+    status = ingest.api2_run_status(responses, with_elements=False).where(F.col("entity") == "teams")
     status = status.withColumn(
         "reason",
         F.when(F.col("invalid_json") > 0, "invalid_json").when(~F.col("publishable"), "not_publishable"),

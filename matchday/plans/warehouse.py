@@ -33,26 +33,23 @@ def gold_team_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.gold(teams, standings, keys=("run_id",))
 
 
-def _publish_partitioned(spark: SparkSession, tables_dir: str, table: str, df: DataFrame) -> DataFrame:
+def _publish(spark: SparkSession, tables_dir: str, table: str, df: DataFrame) -> DataFrame:
     lake = Lake(spark, default_root(spark, tables_dir))
-    version = lake.write_version(table, df, partition_by=["run_id"])
+    version = lake.write_version(table, df)
     lake.publish({table: version})
-    schema = df.schema
-    return spark.read.schema(schema).parquet(lake.version_path(table, version)).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(lake.version_path(table, version))
 
 
 def silver_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the silver teams table with an exact copy of the raw teams, per run."""
+    """Replace the silver teams table with an exact copy of the raw teams, run by run."""
     raw = tables.api2_teams(spark, tables_dir)
-    return _publish_partitioned(spark, tables_dir, "silver_teams_by_run", models.silver_teams(raw, ("run_id",)))
+    return _publish(spark, tables_dir, "silver_teams", models.silver_teams(raw, ("run_id",)))
 
 
 def silver_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace the silver standings table with an exact copy of the raw standings, per run."""
+    """Replace the silver standings table with an exact copy of the raw standings."""
     raw = tables.api2_standings(spark, tables_dir)
-    return _publish_partitioned(
-        spark, tables_dir, "silver_standings_by_run", models.silver_standings(raw, ("run_id",))
-    )
+    return _publish(spark, tables_dir, "silver_standings", models.silver_standings(raw, ("run_id",)))
 
 
 def _team_names(teams: DataFrame) -> DataFrame:

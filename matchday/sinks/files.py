@@ -28,9 +28,13 @@ def write_run_partitions(df: DataFrame, path: str, partition_col: str = "run_id"
     """Write rows partitioned by run, replacing only the partitions present in ``df``.
 
     Uses dynamic partition overwrite, so runs absent from ``df`` stay untouched.
+    The rows are rebalanced on the partition column first: adaptive execution
+    then writes about one file per run, splitting a run that is too large for
+    one task instead of leaving every task to write a small file per run.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)

@@ -20,9 +20,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than cores.
+
+    A large log already scans as many splits and is left as it is; a log stored
+    as a few big row groups would otherwise parse every body in one task.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The response log, one row per HTTP attempt, bound to the declared schema."""
-    return schemas.bind(read_table(spark, tables_dir, "feed_responses"), schemas.RESPONSES)
+    log = schemas.bind(read_table(spark, tables_dir, "feed_responses"), schemas.RESPONSES)
+    return spread(spark, log)
 
 
 def api2_teams(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,14 +121,14 @@ def test_value_text_rules(spark, literal, expected):
     jt.enable_duplicate_keys(spark)
     df = spark.createDataFrame([(f'{{"k": {literal}}}',)], "body string")
     v = jt.get_field(jt.parse_strict(F.col("body")), "$.k")
-    assert df.select(jt.py_text(v)).first()[0] == expected
+    assert jt.with_texts(df, [], {"k": v}).first()[0] == expected
 
 
 def test_absent_key_and_repeated_key(spark):
     jt.enable_duplicate_keys(spark)
     df = spark.createDataFrame([('{"a": "first", "a": "last"}',)], "body string")
     v = jt.parse_strict(F.col("body"))
-    got = df.select(jt.py_text(jt.get_field(v, "$.a")), jt.py_text(jt.get_field(v, "$.missing"))).first()
+    got = jt.with_texts(df, [], {"a": jt.get_field(v, "$.a"), "m": jt.get_field(v, "$.missing")}).first()
     assert tuple(got) == ("last", "")
 
 
