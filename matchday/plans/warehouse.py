@@ -509,3 +509,82 @@ def team_alias_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     components = graph.connected_components(spark, edges)
     sizes = components.groupBy("cluster").agg(F.count("*").alias("size"))
     return components.join(sizes, "cluster").select("node", "cluster", "size")
+
+
+def team_links(api2_teams: DataFrame, api1_standings: DataFrame, api2_standings: DataFrame) -> DataFrame:
+    """One-to-one links between api2 and api1 team ids, learned from confirmed name pairs.
+
+    Evidence for a pair is the set of normalised names both ids were loaded
+    with (a renamed club keeps its link through its other names). The league
+    correspondence is learned from those pairs: each api2 league maps to the
+    api1 league most of its confirmed pairs point to. A pair is linked when each
+    id is the other's best candidate, preferring pairs in corresponding leagues,
+    then more shared names, then more supporting rows. Candidates only ever meet
+    through a shared name, so no league or group is compared pair by pair.
+    """
+    keep = ~F.col("name_key").isin("", "none")
+    a2 = (
+        api2_teams.where(F.col("team_name").isNotNull())
+        .groupBy("team_id", "team_name").agg(F.count("*").alias("n"))
+        .select(F.col("team_id").alias("api2_team_id"), names.name_key(F.col("team_name")).alias("name_key"), "n")
+        .where(keep).groupBy("api2_team_id", "name_key").agg(F.sum("n").alias("rows2"))
+    )
+    a1 = (
+        api1_standings.where(F.col("team_name").isNotNull() & F.col("team_id").isNotNull())
+        .groupBy("team_id", "team_name").agg(F.count("*").alias("n"))
+        .select(F.col("team_id").alias("api1_team_id"), names.name_key(F.col("team_name")).alias("name_key"), "n")
+        .where(keep).groupBy("api1_team_id", "name_key").agg(F.sum("n").alias("rows1"))
+    )
+    pairs = a2.join(a1, "name_key").groupBy("api2_team_id", "api1_team_id").agg(
+        F.count("*").alias("shared_names"), F.sum(F.least("rows2", "rows1")).alias("evidence_rows")
+    )
+    league2 = api2_standings.groupBy(F.col("team_id").alias("api2_team_id")).agg(
+        F.max_by("league_id", F.col("loaded_at")).alias("api2_league")
+    )
+    league1 = api1_standings.where(F.col("team_id").isNotNull()).groupBy(F.col("team_id").alias("api1_team_id")).agg(
+        F.max_by("league_id", F.col("loaded_at")).alias("api1_league")
+    )
+    placed = pairs.join(league2, "api2_team_id", "left").join(league1, "api1_team_id", "left")
+    votes = placed.where(F.col("api2_league").isNotNull() & F.col("api1_league").isNotNull()).groupBy(
+        "api2_league", "api1_league"
+    ).agg(F.count("*").alias("votes"))
+    league_map = votes.groupBy("api2_league").agg(
+        F.max_by("api1_league", F.struct(F.col("votes"), F.negative(F.col("api1_league")))).alias("mapped_league")
+    )
+    scored = placed.join(league_map, "api2_league", "left").withColumn(
+        "league_consistent", F.coalesce(F.col("mapped_league") == F.col("api1_league"), F.lit(False))
+    )
+    rank = F.struct(
+        F.col("league_consistent").cast("int"), F.col("shared_names"), F.col("evidence_rows"),
+    )
+    best1 = scored.groupBy("api2_team_id").agg(
+        F.max_by("api1_team_id", F.struct(rank, F.negative(F.col("api1_team_id")))).alias("best_api1")
+    )
+    worst_first = F.struct(
+        F.negative(F.col("league_consistent").cast("int")), F.negative(F.col("shared_names")),
+        F.negative(F.col("evidence_rows")), F.col("api2_team_id"),
+    )
+    best2 = scored.groupBy("api1_team_id").agg(F.min_by("api2_team_id", worst_first).alias("best_api2"))
+    mutual = (
+        scored.join(best1, "api2_team_id")
+        .join(best2, "api1_team_id")
+        .where((F.col("best_api1") == F.col("api1_team_id")) & (F.col("best_api2") == F.col("api2_team_id")))
+    )
+    total = F.col("shared_names") + F.col("league_consistent").cast("int")
+    return mutual.select(
+        "api2_team_id",
+        "api1_team_id",
+        "shared_names",
+        "evidence_rows",
+        "league_consistent",
+        (total / (total + 1)).cast("double").alias("confidence"),
+    )
+
+
+def cross_provider_team_linking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link the same club across providers despite different ids and name variants."""
+    return team_links(
+        tables.api2_teams(spark, tables_dir),
+        tables.api1_standings(spark, tables_dir),
+        tables.api2_standings(spark, tables_dir),
+    )

@@ -203,3 +203,19 @@ def test_cross_provider_pairs_and_clusters(spark, folder):
     pairs = bf.name_pairs(a2, a1)
     assert {tuple(r) for r in warehouse.cross_provider_team_exact_match(spark, folder).collect()} == pairs
     assert {tuple(r) for r in warehouse.team_alias_clusters(spark, folder).collect()} == bf.clusters(pairs)
+
+
+def test_team_links_are_one_to_one_and_supported(spark, folder):
+    a2, a1 = bf.load(folder, "api2_teams"), bf.load(folder, "api1_standings")
+    pairs = {(i2, i1) for i2, i1, _ in bf.name_pairs(a2, a1)}
+    links = [tuple(r) for r in warehouse.cross_provider_team_linking(spark, folder).collect()]
+    assert links
+    assert len({r[0] for r in links}) == len(links) == len({r[1] for r in links})
+    assert all((r[0], r[1]) in pairs for r in links)
+    # An id pair that only ever meets the other through one name is linked when unambiguous.
+    partners2, partners1 = {}, {}
+    for i2, i1 in pairs:
+        partners2.setdefault(i2, set()).add(i1)
+        partners1.setdefault(i1, set()).add(i2)
+    unique = {(i2, i1) for i2, i1 in pairs if partners2[i2] == {i1} and partners1[i1] == {i2}}
+    assert unique <= {(r[0], r[1]) for r in links}
