@@ -133,3 +133,19 @@ def rank_within(rows: DataFrame, partition: list[str], order: list, name: str =
     """Number rows 1.. within each partition under ``order``."""
     w = Window.partitionBy(*partition).orderBy(*order)
     return rows.withColumn(name, F.row_number().over(w))
+
+
+def newest_per_key(rows: DataFrame, keys: list[str], newest: list[str], smallest: str) -> DataFrame:
+    """Per key, the row with the greatest ``newest`` columns, ties to the smallest ``smallest``.
+
+    Two aggregations instead of a window over each key: the greatest ``newest``
+    tuple is found with a partially combined ``max``, then only the rows at that
+    tuple are kept (adaptive execution splits a hot key on this join) and the
+    smallest remaining value is taken, again combined partially. A key holding a
+    third of all rows therefore never lands whole in one task's sort.
+    """
+    top = rows.groupBy(*keys).agg(F.max(F.struct(*newest)).alias("_top"))
+    at_top = rows.join(top, keys).where(F.struct(*newest).eqNullSafe(F.col("_top")))
+    return at_top.groupBy(*keys).agg(
+        *[F.first(F.col(f"_top.{c}")).alias(c) for c in newest], F.min(smallest).alias(smallest)
+    )

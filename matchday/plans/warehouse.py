@@ -263,10 +263,9 @@ def standings_as_of(spark: SparkSession, tables_dir: str, as_of: _dt.datetime |
     """Each team's league position as it stood at ``as_of`` (default 2026-01-01 00:00 UTC)."""
     as_of = as_of or _dt.datetime(2026, 1, 1, tzinfo=_dt.timezone.utc)
     rows = tables.api2_standings(spark, tables_dir).where(F.col("loaded_at") <= F.lit(as_of))
-    w = Window.partitionBy("league_id", "team_id").orderBy(
-        F.col("loaded_at").desc(), F.col("run_id").desc(), F.col("overall_league_position").asc()
+    latest = models.newest_per_key(
+        rows, ["league_id", "team_id"], ["loaded_at", "run_id"], "overall_league_position"
     )
-    latest = rows.withColumn("rn", F.row_number().over(w)).where("rn = 1")
     return latest.select("league_id", "team_id", "overall_league_position", "run_id", "loaded_at")
 
 

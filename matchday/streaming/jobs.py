@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -297,10 +297,9 @@ _STANDINGS_LOADS = T.StructType(
 
 def newest_standings(rows: DataFrame) -> DataFrame:
     """Per (league, team): latest load, then greatest run, then smallest position text."""
-    w = Window.partitionBy("league_id", "team_id").orderBy(
-        F.col("loaded_at").desc(), F.col("run_id").desc(), F.col("overall_league_position").asc()
+    best = models.newest_per_key(
+        rows, ["league_id", "team_id"], ["loaded_at", "run_id"], "overall_league_position"
     )
-    best = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
     return best.select("league_id", "team_id", "overall_league_position", "run_id", "loaded_at")
 
 
