@@ -7,8 +7,9 @@ write goes to a fresh version folder; readers follow the publication log
 * A failed write leaves only an unreferenced folder behind, so the previous
   version stays visible.
 * Several tables are published together with **one** append to the log (one
-  file, committed by Spark's output committer), so readers see all of a run's
-  versions or none of them.
+  job, committed by Spark's output committer), so readers see all of a run's
+  versions or none of them. The log is partitioned by table, so finding a
+  table's version reads only that table's entries.
 * A journal ``<root>/_journal`` records which writes of a run completed, so a
   stopped run can resume and redo only what is missing.
 
@@ -114,7 +115,8 @@ class Lake:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         seq = int(_dt.datetime.now(_dt.timezone.utc).timestamp() * 1_000_000)
         rows = [(t, v, now, seq) for t, v in sorted(versions.items())]
-        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        log = self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
+        log.write.mode("append").partitionBy("table").parquet(self.log_path)
 
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write a new version of one table and switch readers to it."""
