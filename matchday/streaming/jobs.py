@@ -257,11 +257,10 @@ def stream_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         kept = keep_new_responses(spark, batch.where(F.col("provider") == "api2"), batch_id, root)
-        arr = jt.as_array(jt.parse_lenient(F.col("body")))
         rows = kept.select(
             "request_id", "run_id", "feed", "response_id", "attempt", "fetched_at", "status",
             jt.body_kind(F.col("body")).alias("body_kind"),
-            F.size(F.filter(arr, lambda e: jt.is_object(e))).cast("bigint").alias("objects"),
+            ingest.object_count(F.col("body")).cast("bigint").alias("objects"),
         )
         cols = [c for c in _CANDIDATES.names if c != "request_id"]
         best = rows.groupBy("request_id").agg(F.max_by(F.struct(*cols), attempts.final_order()).alias("b"))
