@@ -81,19 +81,44 @@ def is_object(v: Column) -> Column:
 
 
 # The text rules are built as SQL text and parsed once, which keeps the Python
-# side of building a plan cheap however many fields a job flattens.
-
-_FLOAT_TEXT_SQL = """CASE
-    WHEN isnan({d}) OR abs({d}) = CAST('Infinity' AS DOUBLE) THEN CAST({d} AS STRING)
-    WHEN ({d} != 0 AND abs({d}) < 1e-4) OR abs({d}) >= 1e16 THEN
-        CASE WHEN CAST({d} AS STRING) LIKE '%E%' THEN concat(
-            regexp_replace(regexp_extract(CAST({d} AS STRING), '^(-?[0-9.]+)E', 1), '\\\\.0$', ''),
-            'e',
-            CASE WHEN CAST(regexp_extract(CAST({d} AS STRING), 'E(-?[0-9]+)$', 1) AS INT) < 0 THEN '-' ELSE '+' END,
-            format_string('%02d', abs(CAST(regexp_extract(CAST({d} AS STRING), 'E(-?[0-9]+)$', 1) AS INT))))
-        ELSE CAST({d} AS STRING) END
-    ELSE regexp_replace(
-        regexp_replace(CAST(try_variant_get({v}, '$', 'decimal(38,18)') AS STRING), '0+$', ''), '\\\\.$', '.0')
+# side of building a plan cheap however many fields a job flattens. Each stage
+# of :func:`with_texts` is a separate projection over named columns, so no stage
+# repeats another's work and the generated code stays small.
+
+# Shortest round-trip digits: the first candidate with 15, 16 or 17 significant
+# digits that reads back as the same double. format_string rounds the JVM's own
+# digit string, which can round twice, so each length is also tried truncated
+# from the 17-digit string.
+_SHORTEST_SQL = """CASE WHEN {d} IS NULL OR isnan({d}) OR abs({d}) = CAST('Infinity' AS DOUBLE) THEN NULL
+    WHEN CAST(format_string('%.14e', {d}) AS DOUBLE) = {d} THEN format_string('%.14e', {d})
+    WHEN CAST({t15} AS DOUBLE) = {d} THEN {t15}
+    WHEN CAST(format_string('%.15e', {d}) AS DOUBLE) = {d} THEN format_string('%.15e', {d})
+    WHEN CAST({t16} AS DOUBLE) = {d} THEN {t16}
+    ELSE format_string('%.16e', {d})
+END"""
+
+_PARTS_SQL = """named_struct(
+    'sign', regexp_extract({s}, '^(-?)([0-9])\\\\.([0-9]+)e([+-][0-9]+)$', 1),
+    'digits', concat(
+        regexp_extract({s}, '^(-?)([0-9])\\\\.([0-9]+)e([+-][0-9]+)$', 2),
+        regexp_replace(regexp_extract({s}, '^(-?)([0-9])\\\\.([0-9]+)e([+-][0-9]+)$', 3), '0+$', '')),
+    'exp', CAST(regexp_extract({s}, '^(-?)([0-9])\\\\.([0-9]+)e([+-][0-9]+)$', 4) AS INT))"""
+
+# Sign, significant digits (no trailing zeros) and the decimal exponent of the
+# first digit, laid out as Python prints a float: plain notation for exponents
+# -4..15, else d.ddde+XX.
+_FLOAT_LAYOUT_SQL = """CASE
+    WHEN isnan({d}) THEN 'nan'
+    WHEN {d} = CAST('Infinity' AS DOUBLE) THEN 'inf'
+    WHEN {d} = CAST('-Infinity' AS DOUBLE) THEN '-inf'
+    WHEN {p}.exp >= 16 OR {p}.exp < -4 THEN concat(
+        {p}.sign, substr({p}.digits, 1, 1),
+        CASE WHEN length({p}.digits) > 1 THEN concat('.', substr({p}.digits, 2)) ELSE '' END,
+        'e', CASE WHEN {p}.exp < 0 THEN '-' ELSE '+' END, format_string('%02d', abs({p}.exp)))
+    WHEN {p}.exp >= 0 THEN concat(
+        {p}.sign, substr(rpad({p}.digits, {p}.exp + 1, '0'), 1, {p}.exp + 1), '.',
+        CASE WHEN length({p}.digits) > {p}.exp + 1 THEN substr({p}.digits, {p}.exp + 2) ELSE '0' END)
+    ELSE concat({p}.sign, '0.', repeat('0', -{p}.exp - 1), {p}.digits)
 END"""
 
 _PY_TEXT_SQL = """CASE
@@ -108,38 +133,48 @@ _PY_TEXT_SQL = """CASE
     ELSE to_json({v})
 END"""
 
+_IS_FLOAT_SQL = "CASE WHEN {t} LIKE 'DECIMAL%' OR {t} IN ('DOUBLE', 'FLOAT') THEN try_variant_get({v}, '$', 'double') END"
 
-def float_text_sql(v: str) -> str:
-    """SQL for the shortest float text with a point, the way Python prints a float.
-
-    Plain notation between 1e-4 and 1e16, scientific (``1e+20``, ``1e-05``) outside.
-    """
-    d = f"try_variant_get({v}, '$', 'double')"
-    return _FLOAT_TEXT_SQL.format(d=d, v=v)
 
-
-def py_text_sql(v: str, t: str | None = None) -> str:
-    """SQL for the text of a VARIANT field (see the module docstring).
-
-    ``v`` is SQL NULL when the key was absent; ``t`` may name an already computed
-    ``schema_of_variant(v)``.
-    """
-    t = t or f"schema_of_variant({v})"
-    return _PY_TEXT_SQL.format(v=v, t=t, float_text=float_text_sql(v))
+def _truncated(d: str, drop: int) -> str:
+    """The 17-digit ``%e`` text of ``d`` with its last ``drop`` mantissa digits removed."""
+    return f"regexp_replace(format_string('%.16e', {d}), '[0-9]{{{drop}}}(e[+-][0-9]+)$', '$1')"
 
 
 def with_texts(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
-    """Add text columns for VARIANT fields, computing each value's type once.
+    """Add text columns for VARIANT fields under the rules in the module docstring.
 
-    ``fields`` maps output names to VARIANT expressions over ``df``. The values
-    and their types are materialised as columns first, so the (large) text rule
-    refers to them instead of repeating the field lookups in every branch.
+    ``fields`` maps output names to VARIANT expressions over ``df`` (SQL NULL when
+    the key was absent). Floats print as Python prints them: plain notation for
+    exponents -4 to 15 (``1888.0``), scientific outside (``1e+20``, ``1e-05``),
+    with the shortest digits that read back as the same double.
     """
-    staged = df.select(*keep, *[v.alias(f"_v_{name}") for name, v in fields.items()])
-    typed = staged.select(
-        *keep, *[c for name in fields for c in (F.col(f"_v_{name}"), variant_type(F.col(f"_v_{name}")).alias(f"_t_{name}"))]
+    names = list(fields)
+
+    def q(prefix: str, name: str) -> str:
+        return f"`{prefix}{name}`"
+
+    def stage(df: DataFrame, new: dict[str, Column]) -> DataFrame:
+        return df.select(*df.columns, *[c.alias(n) for n, c in new.items()])
+
+    out = df.select(*keep, *[v.alias(f"_v_{n}") for n, v in fields.items()])
+    out = stage(out, {f"_t_{n}": variant_type(F.col(q("_v_", n))) for n in names})
+    out = stage(out, {f"_d_{n}": F.expr(_IS_FLOAT_SQL.format(t=q("_t_", n), v=q("_v_", n))) for n in names})
+    out = stage(
+        out,
+        {
+            f"_s_{n}": F.expr(
+                _SHORTEST_SQL.format(d=q("_d_", n), t15=_truncated(q("_d_", n), 2), t16=_truncated(q("_d_", n), 1))
+            )
+            for n in names
+        },
     )
-    return typed.select(*keep, *[F.expr(py_text_sql(f"`_v_{name}`", f"`_t_{name}`")).alias(name) for name in fields])
+    out = stage(out, {f"_p_{n}": F.expr(_PARTS_SQL.format(s=q("_s_", n))) for n in names})
+    out = stage(out, {f"_f_{n}": F.expr(_FLOAT_LAYOUT_SQL.format(d=q("_d_", n), p=q("_p_", n))) for n in names})
+    texts = [
+        F.expr(_PY_TEXT_SQL.format(v=q("_v_", n), t=q("_t_", n), float_text=q("_f_", n))).alias(n) for n in names
+    ]
+    return out.select(*keep, *texts)
 
 
 def json_text(v: Column) -> Column:

@@ -244,3 +244,31 @@ def test_season_standings_typing(spark):
         ],
         key=repr,
     )
+
+
+def test_value_text_matches_python_for_many_values(spark):
+    """Seeded random values: floats of any magnitude with up to 15 significant digits,
+    integers up to 64 bits, strings, booleans and nulls print as Python prints them."""
+    import random
+
+    import bruteforce as bf
+
+    rng = random.Random(20260110)
+    values = []
+    for _ in range(4000):
+        kind = rng.random()
+        if kind < 0.5:
+            x = rng.uniform(-1, 1) * 10 ** rng.randint(-30, 30)
+            values.append(float(f"{x:.{rng.randint(1, 15)}g}"))
+        elif kind < 0.7:
+            values.append(rng.randint(-(2**63), 2**63 - 1))
+        elif kind < 0.8:
+            values.append(float(rng.randint(-(10**9), 10**9)))
+        else:
+            values.append(rng.choice([True, False, None, "", " 07 ", "é́", "x,y"]))
+    bodies = [(i, json.dumps({"k": v})) for i, v in enumerate(values)]
+    df = spark.createDataFrame(bodies, "i int, body string")
+    jt.enable_duplicate_keys(spark)
+    out = jt.with_texts(df, ["i"], {"k": jt.get_field(jt.parse_strict(F.col("body")), "$.k")})
+    for r in out.collect():
+        assert r.k == bf.text({"k": values[r.i]}, "k"), bodies[r.i]
