@@ -180,3 +180,32 @@ def season_standing_rows(items: DataFrame, keep: list[str] | None = None) -> Dat
         "season",
         "league_id",
     )
+
+
+# Record fields of a standings element as the provider names them ("payed" is the
+# provider's own spelling of "played").
+STANDING_RECORD_FIELDS = {
+    "played": "overall_league_payed",
+    "won": "overall_league_W",
+    "drawn": "overall_league_D",
+    "lost": "overall_league_L",
+    "goals_for": "overall_league_GF",
+    "goals_against": "overall_league_GA",
+    "points": "overall_league_PTS",
+}
+
+
+def standing_records(elements: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Standing objects with their match record typed as integers.
+
+    Ids and position keep the text rule; record counts take integers or digit
+    strings, anything else is NULL.
+    """
+    keep = keep if keep is not None else [c for c in elements.columns if c != "element"]
+    fields = (*STANDING_FIELDS, *STANDING_RECORD_FIELDS.values())
+    objects = elements.select(*keep, _object(F.col("element"), fields).alias("o")).where(F.col("o").isNotNull())
+    typed = objects.select(
+        *keep, "o", *[jt.int_value(F.col(f"o.{src}")).alias(out) for out, src in STANDING_RECORD_FIELDS.items()]
+    )
+    texts = jt.with_texts(typed, [*keep, *STANDING_RECORD_FIELDS], {f: F.col(f"o.{f}") for f in STANDING_FIELDS})
+    return texts.select(*keep, *STANDING_FIELDS, *STANDING_RECORD_FIELDS)

@@ -7,6 +7,8 @@ Replayed copies of a response (rows equal in ``response_id``) count once.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from matchday.sinks import files
 from matchday.sinks.lake import default_root
 from matchday.sources import tables
 
+log = logging.getLogger(__name__)
+
 
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     jt.enable_duplicate_keys(spark)
@@ -179,7 +183,7 @@ def response_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     observed = out.observe(counts, *[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
     path = f"{default_root(spark, tables_dir)}/rejects"
     files.write_run_partitions(observed, path)
-    spark.sparkContext.setJobDescription(f"rejects per reason: {counts.get}")
+    log.info("rejects per reason: %s", counts.get)
     schema = out.schema
     return spark.read.schema(schema).parquet(path).select(*out.columns)
 
@@ -504,3 +508,25 @@ def catalog_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
 def request_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The request table of a run, built from the enabled catalog rows."""
     return urls.plan_requests(tables.league_catalog(spark, tables_dir))
+
+
+def standings_points_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check the match record of every final api2 standings row against its points.
+
+    One row per object element of final status-200 array bodies of the standings
+    feed, with played, won, drawn, lost, goals and points typed, and two flags:
+    ``points_consistent`` (points = 3 x won + drawn) and ``played_consistent``
+    (played = won + drawn + lost). A flag is NULL when a number is missing.
+    """
+    responses = _responses(spark, tables_dir).where(F.col("feed") == "standings")
+    finals = attempts.usable(attempts.final_attempts(responses, with_body_kind=True), "array")
+    bodies = attempts.final_bodies(responses.where(F.col("status") == 200), finals)
+    elements = flatten.array_elements(bodies, keep=["run_id", "response_id"])
+    rows = flatten.drop_replays(flatten.standing_records(elements, keep=["run_id", "response_id", "pos"]), ["response_id", "pos"])
+    return rows.select(
+        "run_id",
+        *flatten.STANDING_FIELDS,
+        *flatten.STANDING_RECORD_FIELDS,
+        (F.col("points") == 3 * F.col("won") + F.col("drawn")).alias("points_consistent"),
+        (F.col("played") == F.col("won") + F.col("drawn") + F.col("lost")).alias("played_consistent"),
+    )

@@ -219,3 +219,20 @@ def test_team_links_are_one_to_one_and_supported(spark, folder):
         partners1.setdefault(i1, set()).add(i2)
     unique = {(i2, i1) for i2, i1 in pairs if partners2[i2] == {i1} and partners1[i1] == {i2}}
     assert unique <= {(r[0], r[1]) for r in links}
+
+
+def test_standings_points_check(spark, folder, log):
+    fields = ["overall_league_payed", "overall_league_W", "overall_league_D", "overall_league_L",
+              "overall_league_GF", "overall_league_GA", "overall_league_PTS"]
+    expected = Counter()
+    for f, body in bf.usable_bodies(log, "standings", list):
+        for e in body:
+            if not isinstance(e, dict):
+                continue
+            played, won, drawn, lost, gf, ga, pts = [bf.number(e.get(k)) for k in fields]
+            points_ok = None if None in (pts, won, drawn) else pts == 3 * won + drawn
+            played_ok = None if None in (played, won, drawn, lost) else played == won + drawn + lost
+            ids = [bf.text(e, k) for k in ("league_id", "team_id", "overall_league_position")]
+            expected[(f["run_id"], *ids, played, won, drawn, lost, gf, ga, pts, points_ok, played_ok)] += 1
+    got = _counter(feeds.standings_points_check(spark, folder), lambda r: tuple(bf.as_comparable(v) for v in r))
+    assert got == expected
