@@ -149,3 +149,59 @@ def newest_per_key(rows: DataFrame, keys: list[str], newest: list[str], smallest
     return at_top.groupBy(*keys).agg(
         *[F.first(F.col(f"_top.{c}")).alias(c) for c in newest], F.min(smallest).alias(smallest)
     )
+
+
+def runs_of_equal_values(
+    rows: DataFrame, key: str, order: list[str], value: str, partitions: int
+) -> DataFrame:
+    """Maximal runs of consecutive equal ``value`` per ``key`` in ``order``.
+
+    Gaps and islands without a window per key: the rows are range-partitioned
+    on ``(key, *order)``, so a key with a huge number of rows is spread over
+    several partitions. Each partition finds its run starts with a window over
+    the partition itself; what a partition needs from the ones before it (the
+    last row, the latest run start) comes from a table of one row per
+    partition, bounded by ``partitions`` and broadcast.
+
+    ``rows`` must be distinct on ``(key, *order)``. Returns one row per run:
+    ``key``, ``value``, the ``order`` columns of its first row prefixed
+    ``start_``, ``size`` (rows in the run) and ``next_start_<order[0]>`` (the
+    first ``order`` column of the next run of the key, NULL for the last).
+    """
+    ordering = [key, *order]
+    ranged = rows.repartitionByRange(partitions, *ordering).withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid").orderBy(*ordering)
+    full_key = F.struct(*[F.col(c) for c in ordering])
+    t = ranged.withColumn("_prev", F.lag(F.struct(F.col(key).alias("k"), F.col(value).alias("v"))).over(w))
+
+    # One row per non-empty partition: its last row and, for the fix-up, the
+    # last row of the partition before it.
+    last = t.groupBy("_pid").agg(
+        F.max_by(F.struct(F.col(key).alias("k"), F.col(value).alias("v")), full_key).alias("_last")
+    )
+    by_pid = Window.orderBy("_pid")
+    last = last.withColumn("_carry_row", F.lag("_last").over(by_pid))
+    t = t.join(F.broadcast(last.select("_pid", "_carry_row")), "_pid")
+    prev = F.coalesce(F.col("_prev"), F.col("_carry_row"))
+    starts = prev.isNull() | (prev["k"] != F.col(key)) | ~prev["v"].eqNullSafe(F.col(value))
+    t = t.withColumn("_start", F.when(starts, full_key))
+
+    # Latest run start at or before each row: within the partition, else carried.
+    t = t.withColumn("_run", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    carry = t.groupBy("_pid").agg(F.max("_start").alias("_last_start"))
+    carry = carry.withColumn(
+        "_carry_start", F.max("_last_start").over(by_pid.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    t = t.join(F.broadcast(carry.select("_pid", "_carry_start")), "_pid")
+    t = t.withColumn("_run", F.coalesce(F.col("_run"), F.col("_carry_start")))
+    # The run a start row ends: the run of the row just before it (same key only).
+    t = t.withColumn("_prev_run", F.coalesce(F.lag("_run").over(w), F.col("_carry_start")))
+
+    runs = t.groupBy(key, "_run").agg(F.first(value).alias(value), F.count("*").alias("size"))
+    ends = t.where(F.col("_start").isNotNull() & prev.isNotNull() & (prev["k"] == F.col(key))).select(
+        F.col(key), F.col("_prev_run").alias("_run"), F.col(order[0]).alias(f"next_start_{order[0]}")
+    )
+    out = runs.join(ends, [key, "_run"], "left")
+    return out.select(
+        key, value, *[F.col(f"_run.{c}").alias(f"start_{c}") for c in order], "size", f"next_start_{order[0]}"
+    )

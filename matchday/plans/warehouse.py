@@ -241,21 +241,21 @@ def standings_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def team_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versioned name history: one interval per unbroken stretch of loads with one name."""
+    """Versioned name history: one interval per unbroken stretch of loads with one name.
+
+    Loads of a team are ordered by time, then name; a version is a maximal run of
+    consecutive loads with the same name. Computed with range partitioning, so a
+    team holding a large share of all loads is spread over many tasks.
+    """
     loads = tables.api2_teams(spark, tables_dir).select("team_id", "loaded_at", "team_name").distinct()
-    w = Window.partitionBy("team_id").orderBy("loaded_at", "team_name")
-    flagged = loads.withColumn(
-        "starts", F.coalesce(F.lag("team_name").over(w) != F.col("team_name"), F.lit(True)).cast("int")
-    )
-    numbered = flagged.withColumn("version", F.sum("starts").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    versions = numbered.groupBy("team_id", "version").agg(
-        F.first("team_name").alias("team_name"),
-        F.min("loaded_at").alias("valid_from"),
-        F.count("*").alias("loads"),
-    )
-    nxt = Window.partitionBy("team_id").orderBy("version")
-    return versions.select(
-        "team_id", "team_name", "valid_from", F.lead("valid_from").over(nxt).alias("valid_to"), "loads"
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    runs = models.runs_of_equal_values(loads, "team_id", ["loaded_at", "team_name"], "team_name", partitions)
+    return runs.select(
+        "team_id",
+        "team_name",
+        F.col("start_loaded_at").alias("valid_from"),
+        F.col("next_start_loaded_at").alias("valid_to"),
+        F.col("size").alias("loads"),
     )
 
 
