@@ -62,7 +62,10 @@ def final_attempts(
     ``first_fetched_at``.
 
     Bodies are classified map-side, before the shuffle, so only short codes
-    travel; the aggregation combines partially on each partition.
+    travel; the aggregation is hash-based and combines partially on each
+    partition, in one shuffle. Attempts are counted as the size of the set of
+    distinct response ids: replayed copies collapse map-side, and the distinct
+    attempts of one request are bounded by the fetch's retry limit.
     """
     narrow = classify(responses) if with_body_kind else responses
     extra = extra or {}
@@ -75,7 +78,7 @@ def final_attempts(
     narrow = narrow.select("request_id", *carried)
     agg = narrow.groupBy("request_id").agg(
         F.max_by(F.struct(*carried), final_order()).alias("final"),
-        F.count_distinct("response_id").alias("attempts"),
+        F.size(F.collect_set("response_id")).cast("bigint").alias("attempts"),
         F.min("fetched_at").alias("first_fetched_at"),
     )
     return agg.select("request_id", "final.*", "attempts", "first_fetched_at")

@@ -248,7 +248,8 @@ def team_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     team holding a large share of all loads is spread over many tasks.
     """
     loads = tables.api2_teams(spark, tables_dir).select("team_id", "loaded_at", "team_name").distinct()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    partitions = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
     runs = models.runs_of_equal_values(loads, "team_id", ["loaded_at", "team_name"], "team_name", partitions)
     return runs.select(
         "team_id",
