@@ -7,8 +7,8 @@ highest attempt number, then the latest ``fetched_at``, then the highest
 ``response_id``.
 
 The final attempt is chosen by an aggregation over narrow columns only; bodies
-never go through that shuffle. Jobs that need bodies join the chosen ids back
-(see :func:`final_bodies`) and parse map-side before any further shuffle.
+never go through that shuffle. Jobs that need bodies parse and flatten them
+map-side first and then keep the rows of final attempts (:func:`only_final`).
 """
 
 from __future__ import annotations
@@ -84,16 +84,15 @@ def final_attempts(
     return agg.select("request_id", "final.*", "attempts", "first_fetched_at")
 
 
-def final_bodies(responses: DataFrame, finals: DataFrame) -> DataFrame:
-    """Response rows (bodies included) whose ``response_id`` is in ``finals``.
+def only_final(rows: DataFrame, finals: DataFrame) -> DataFrame:
+    """Rows derived from attempts, kept only when their ``response_id`` is final.
 
-    A left-semi join: the id side is small per request, so adaptive execution may
-    broadcast it once its measured size is under the broadcast threshold, and
-    bodies are not shuffled at all. Replayed copies of a final attempt are still
-    present; callers drop them after parsing, on narrow rows.
+    Apply it to flattened rows, not to bodies: the left-semi join then moves
+    narrow rows (or none, when adaptive execution broadcasts the measured id
+    side), and bodies are parsed where they were read. Replayed copies of a
+    final attempt are still present; callers drop them on the same narrow rows.
     """
-    ids = finals.select("response_id")
-    return responses.join(ids, "response_id", "left_semi")
+    return rows.join(finals.select("response_id"), "response_id", "left_semi")
 
 
 def usable(finals: DataFrame, kind: str) -> DataFrame:

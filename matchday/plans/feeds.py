@@ -164,10 +164,10 @@ def rejects(responses: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
     accepted = finals.where((F.col("provider") == "api2") & (F.col("status") == 200) & (kind == "array"))
     api2 = responses.where((F.col("provider") == "api2") & (F.col("status") == 200))
-    bodies = attempts.final_bodies(api2, accepted).withColumn("body_chars", F.length("body"))
-    elements = flatten.array_elements(bodies, keep=[*cols, "body_chars"])
+    elements = flatten.array_elements(api2.withColumn("body_chars", F.length("body")), keep=[*cols, "body_chars"])
     bad = elements.where(~jt.is_object(F.col("element")) | F.is_variant_null(F.col("element")))
-    element_rows = flatten.drop_replays(bad.drop("element"), ["response_id", "pos"]).select(
+    bad = attempts.only_final(bad.drop("element"), accepted)
+    element_rows = flatten.drop_replays(bad, ["response_id", "pos"]).select(
         *cols, F.lit("not_object_element").alias("reason"), F.col("pos").alias("element_pos"), "body_chars"
     )
     return body_rows.unionByName(element_rows)
@@ -223,17 +223,21 @@ def body_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields of api2 array elements by JSON type, with their share of each feed's objects."""
     responses = _responses(spark, tables_dir).where(F.col("feed").isin("teams", "standings"))
     finals = attempts.usable(attempts.final_attempts(responses, with_body_kind=True), "array")
-    bodies = attempts.final_bodies(responses.where(F.col("status") == 200), finals)
-    elements = flatten.array_elements(bodies, keep=["feed", "response_id"])
-    objects = elements.where(jt.is_object(F.col("element")))
-    objects = flatten.drop_replays(
-        objects.select("feed", "response_id", "pos", F.try_variant_get("element", "$", "map<string,variant>").alias("m")),
-        ["response_id", "pos"],
-    )
-    totals = objects.groupBy("feed").agg(F.count("*").alias("objects"))
-    fields = objects.select("feed", F.explode("m").alias("field", "value")).select(
-        "feed", "field", _value_type(F.col("value")).alias("value_type")
-    )
+    elements = flatten.array_elements(responses.where(F.col("status") == 200), keep=["feed", "response_id"])
+    objects = elements.where(jt.is_object(F.col("element"))).select(
+        "feed", "response_id", "pos", F.try_variant_get("element", "$", "map<string,variant>").alias("m")
+    )
+    # One row per field, plus one marker row (NULL field) per object for the totals.
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value")))
+    entries = objects.select(
+        "feed", "response_id", "pos", F.explode(F.concat(F.map_entries("m"), marker)).alias("e")
+    ).select(
+        "feed", "response_id", "pos", F.col("e.key").alias("field"),
+        F.when(F.col("e.key").isNotNull(), _value_type(F.col("e.value"))).alias("value_type"),
+    )
+    entries = flatten.drop_replays(attempts.only_final(entries, finals), ["response_id", "pos", "field"])
+    totals = entries.where(F.col("field").isNull()).groupBy("feed").agg(F.count("*").alias("objects"))
+    fields = entries.where(F.col("field").isNotNull())
     counts = fields.groupBy("feed", "field", "value_type").agg(F.count("*").alias("elements"))
     return counts.join(totals, "feed").select(
         "feed", "field", "value_type", "elements", (F.col("elements") / F.col("objects")).alias("share")
@@ -244,8 +248,7 @@ def envelope_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error entries reported by api1 envelopes, per request."""
     responses = _responses(spark, tables_dir).where(F.col("provider") == "api1")
     finals = attempts.usable(attempts.final_attempts(responses, with_body_kind=True), "object")
-    bodies = attempts.final_bodies(responses.where(F.col("status") == 200), finals)
-    errors = bodies.select(
+    errors = responses.where(F.col("status") == 200).select(
         "run_id",
         "request_id",
         "feed",
@@ -264,10 +267,8 @@ def envelope_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = as_map.select(*cols).withColumn("shape", F.lit("object")).unionByName(
         as_list.select(*cols).withColumn("shape", F.lit("array"))
     )
-    rows = flatten.drop_replays(
-        rows.select(*cols[:-1], "shape", jt.json_text(F.col("v")).alias("error_text")),
-        ["response_id", "shape", "pos"],
-    )
+    rows = attempts.only_final(rows.select(*cols[:-1], "shape", jt.json_text(F.col("v")).alias("error_text")), finals)
+    rows = flatten.drop_replays(rows, ["response_id", "shape", "pos"])
     return rows.select("run_id", "request_id", "feed", "error_key", "error_text")
 
 
@@ -310,9 +311,10 @@ def missing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _league_search_items(responses: DataFrame) -> DataFrame:
     rows = responses.where(F.col("feed") == "league_search")
     finals = attempts.usable(attempts.final_attempts(rows, with_body_kind=True), "object")
-    bodies = attempts.final_bodies(rows.where(F.col("status") == 200), finals)
-    items = flatten.envelope_items(bodies, keep=["run_id", "request_id", "response_id", "league_name", "country"])
-    return flatten.league_search_matches(items)
+    items = flatten.envelope_items(
+        rows.where(F.col("status") == 200), keep=["run_id", "request_id", "response_id", "league_name", "country"]
+    )
+    return attempts.only_final(flatten.league_search_matches(items), finals)
 
 
 def resolved_leagues(responses: DataFrame) -> DataFrame:
@@ -358,26 +360,27 @@ def season_backfill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- wide teams and players ----------------------------------------------------------------
 
 
-def _final_team_elements(responses: DataFrame) -> DataFrame:
+def _team_elements(responses: DataFrame):
+    """Elements of status-200 teams bodies, and the usable final teams attempts."""
     rows = responses.where(F.col("feed") == "teams")
     finals = attempts.usable(attempts.final_attempts(rows, with_body_kind=True), "array")
-    bodies = attempts.final_bodies(rows.where(F.col("status") == 200), finals)
-    return flatten.array_elements(bodies, keep=["run_id", "request_id", "response_id"])
+    elements = flatten.array_elements(rows.where(F.col("status") == 200), keep=["run_id", "request_id", "response_id"])
+    return elements, finals
 
 
 def flatten_teams_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide team rows: badge, five venue fields and the players list as JSON text."""
-    elements = _final_team_elements(_responses(spark, tables_dir))
-    rows = flatten.wide_team_rows(elements, keep=["run_id", "response_id", "pos"])
+    elements, finals = _team_elements(_responses(spark, tables_dir))
+    rows = attempts.only_final(flatten.wide_team_rows(elements, keep=["run_id", "response_id", "pos"]), finals)
     rows = flatten.drop_replays(rows, ["response_id", "pos"])
     return rows.select("run_id", *schemas.WIDE_TEAMS.names)
 
 
 def players(responses: DataFrame) -> DataFrame:
     """One row per player object of final teams responses, numbers typed."""
-    elements = _final_team_elements(responses)
+    elements, finals = _team_elements(responses)
     rows = flatten.player_rows(elements, keep=["run_id", "request_id", "response_id", "pos"])
-    rows = flatten.drop_replays(rows, ["response_id", "pos", "player_pos"])
+    rows = flatten.drop_replays(attempts.only_final(rows, finals), ["response_id", "pos", "player_pos"])
     return rows.select(
         "run_id", "request_id", "team_id", "player_key", "player_name", "player_type",
         "player_country", "player_age", "player_goals",
@@ -520,9 +523,9 @@ def standings_points_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     responses = _responses(spark, tables_dir).where(F.col("feed") == "standings")
     finals = attempts.usable(attempts.final_attempts(responses, with_body_kind=True), "array")
-    bodies = attempts.final_bodies(responses.where(F.col("status") == 200), finals)
-    elements = flatten.array_elements(bodies, keep=["run_id", "response_id"])
-    rows = flatten.drop_replays(flatten.standing_records(elements, keep=["run_id", "response_id", "pos"]), ["response_id", "pos"])
+    elements = flatten.array_elements(responses.where(F.col("status") == 200), keep=["run_id", "response_id"])
+    rows = attempts.only_final(flatten.standing_records(elements, keep=["run_id", "response_id", "pos"]), finals)
+    rows = flatten.drop_replays(rows, ["response_id", "pos"])
     return rows.select(
         "run_id",
         *flatten.STANDING_FIELDS,
