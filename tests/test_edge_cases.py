@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from matchday import schemas
 from matchday.functions import json_text as jt
 from matchday.functions import names, urls
-from matchday.operators import attempts, flatten, models
+from matchday.operators import attempts, models
 from matchday.plans import feeds, ingest
 
 TEAMS_BODY = json.dumps(
