@@ -143,11 +143,23 @@ def league_search_matches(items: DataFrame) -> DataFrame:
     )
 
 
-def season_standing_rows(items: DataFrame, keep: list[str] | None = None) -> DataFrame:
+# Match record of a season standings entry: output name -> path inside the entry.
+SEASON_RECORD_PATHS = {
+    "played": "$.all.played",
+    "won": "$.all.win",
+    "drawn": "$.all.draw",
+    "lost": "$.all.lose",
+    "goals_for": "$.all.goals.for",
+    "goals_against": "$.all.goals.against",
+}
+
+
+def season_standing_rows(items: DataFrame, keep: list[str] | None = None, with_record: bool = False) -> DataFrame:
     """Typed season standings from envelope items (``league.standings[][]``).
 
     Adds ``group_pos`` and ``entry_pos`` and the typed columns ``rank, team_id,
-    team_name, points, goals_diff, season, league_id``.
+    team_name, points, goals_diff, season, league_id``; with ``with_record`` also
+    the match record (``played, won, drawn, lost, goals_for, goals_against``).
     """
     keep = keep if keep is not None else [c for c in items.columns if c != "item"]
     league = jt.as_object(jt.get_field(F.col("item"), "$.league"), ("id", "season", "standings"))
@@ -165,9 +177,15 @@ def season_standing_rows(items: DataFrame, keep: list[str] | None = None) -> Dat
         "group_pos",
         F.posexplode(jt.as_array(F.col("grp"))).alias("entry_pos", "entry"),
     )
-    obj = jt.as_object(F.col("entry"), ("rank", "team", "points", "goalsDiff"))
+    obj = jt.as_object(F.col("entry"), ("rank", "team", "points", "goalsDiff", "all"))
     entries = entries.select(*keep, "league_id", "season", "group_pos", "entry_pos", obj.alias("e"))
     entries = entries.where(F.col("e").isNotNull())
+    record = []
+    if with_record:
+        record = [
+            jt.int_value(jt.get_field(F.col("e.all"), path.replace("$.all", "$"))).alias(name)
+            for name, path in SEASON_RECORD_PATHS.items()
+        ]
     return entries.select(
         *keep,
         "group_pos",
@@ -179,6 +197,7 @@ def season_standing_rows(items: DataFrame, keep: list[str] | None = None) -> Dat
         jt.int_value(F.col("e.goalsDiff")).alias("goals_diff"),
         "season",
         "league_id",
+        *record,
     )
 
 

@@ -236,3 +236,34 @@ def test_standings_points_check(spark, folder, log):
             expected[(f["run_id"], *ids, played, won, drawn, lost, gf, ga, pts, points_ok, played_ok)] += 1
     got = _counter(feeds.standings_points_check(spark, folder), lambda r: tuple(bf.as_comparable(v) for v in r))
     assert got == expected
+
+
+def test_season_standings_consistency(spark, folder, log):
+    expected = Counter()
+    for f, body in bf.usable_bodies(log, "season_standings", dict):
+        items = body.get("response")
+        if not isinstance(items, list):
+            continue
+        for item in items:
+            league = item.get("league") if isinstance(item, dict) else None
+            if not isinstance(league, dict) or not isinstance(league.get("standings"), list):
+                continue
+            for group in league["standings"]:
+                for e in group if isinstance(group, list) else []:
+                    if not isinstance(e, dict):
+                        continue
+                    team = e.get("team") if isinstance(e.get("team"), dict) else {}
+                    rec = e.get("all") if isinstance(e.get("all"), dict) else {}
+                    goals = rec.get("goals") if isinstance(rec.get("goals"), dict) else {}
+                    played, won, drawn, lost = [bf.number(rec.get(k)) for k in ("played", "win", "draw", "lose")]
+                    gf, ga = bf.number(goals.get("for")), bf.number(goals.get("against"))
+                    pts, gd = bf.number(e.get("points")), bf.number(e.get("goalsDiff"))
+                    expected[(
+                        f["run_id"], bf.number(league.get("id")), bf.number(league.get("season")),
+                        bf.number(team.get("id")), bf.number(e.get("rank")), pts, gd,
+                        played, won, drawn, lost, gf, ga,
+                        None if None in (pts, won, drawn) else pts == 3 * won + drawn,
+                        None if None in (played, won, drawn, lost) else played == won + drawn + lost,
+                        None if None in (gd, gf, ga) else gd == gf - ga,
+                    )] += 1
+    assert _counter(ingest.season_standings_consistency(spark, folder)) == expected
