@@ -10,8 +10,9 @@ write goes to a fresh version folder; readers follow the publication log
   job, committed by Spark's output committer), so readers see all of a run's
   versions or none of them. The log is partitioned by table, so finding a
   table's version reads only that table's entries.
-* A journal ``<root>/_journal`` records which writes of a run completed, so a
-  stopped run can resume and redo only what is missing.
+* A journal ``<root>/_journal`` (partitioned by job and run) records which
+  writes of a run completed, so a stopped run can resume and redo only what is
+  missing.
 
 The log and journal are tiny Spark tables; only their newest row per table is
 ever read on the driver.
@@ -70,17 +71,32 @@ def new_version() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def _missing(exc: Exception) -> bool:
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet dataset exists at ``path``."""
     try:
         spark.read.format("parquet").load(path).schema
         return True
     except Exception as exc:  # the analyzer raises when the path is missing
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        if _missing(exc):
             return False
         raise
 
 
+def _small_rows(spark: SparkSession, schema: T.StructType, path: str, order: list[str]) -> list:
+    """All rows of a small dataset in ``order``, or ``[]`` when it does not exist."""
+    try:
+        return spark.read.schema(schema).parquet(path).orderBy(*order).collect()
+    except Exception as exc:
+        if _missing(exc):
+            return []
+        raise
+
+
 class Lake:
     """Versioned Parquet tables under one shared root."""
 
@@ -110,13 +126,19 @@ class Lake:
         writer.parquet(self.version_path(table, version))
         return version
 
+    def _rows(self, schema: T.StructType, rows: list[tuple]) -> DataFrame:
+        """A small DataFrame of literal rows, built in the JVM (no Python workers)."""
+        structs = [
+            F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(schema.fields, row)]) for row in rows
+        ]
+        return self.spark.range(1).select(F.inline(F.array(*structs))).coalesce(1)
+
     def publish(self, versions: dict[str, str]) -> None:
         """Make the given versions visible, all in one commit."""
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         seq = int(_dt.datetime.now(_dt.timezone.utc).timestamp() * 1_000_000)
         rows = [(t, v, now, seq) for t, v in sorted(versions.items())]
-        log = self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
-        log.write.mode("append").partitionBy("table").parquet(self.log_path)
+        self._rows(_LOG_SCHEMA, rows).write.mode("append").partitionBy("table").parquet(self.log_path)
 
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write a new version of one table and switch readers to it."""
@@ -126,11 +148,10 @@ class Lake:
 
     # -- reading -------------------------------------------------------------
     def current_version(self, table: str) -> str | None:
-        if not path_exists(self.spark, self.log_path):
-            return None
-        log = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).where(F.col("table") == table)
-        row = log.orderBy(F.col("seq").desc(), F.col("version").desc()).select("version").first()
-        return row["version"] if row else None
+        # One row per publication of this table.
+        schema = T.StructType([f for f in _LOG_SCHEMA.fields if f.name != "table"])
+        rows = _small_rows(self.spark, schema, f"{self.log_path}/table={table}", ["seq", "version"])
+        return rows[-1]["version"] if rows else None
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The visible version of a table; an error when it was never published."""
@@ -148,19 +169,15 @@ class Lake:
     # -- journal of a run's completed writes ---------------------------------
     def record_step(self, job: str, run_id: str, step: str, table: str, version: str) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        row = [(job, run_id, step, table, version, now)]
-        self.spark.createDataFrame(row, _JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.journal_path
-        )
+        entry = self._rows(_JOURNAL_SCHEMA, [(job, run_id, step, table, version, now)])
+        entry.write.mode("append").partitionBy("job", "run_id").parquet(self.journal_path)
 
     def completed_steps(self, job: str, run_id: str, published_marker: str = "__published__") -> dict[str, tuple[str, str]]:
         """``step -> (table, version)`` of the writes a run completed since it last published."""
-        if not path_exists(self.spark, self.journal_path):
-            return {}
-        journal = self.spark.read.schema(_JOURNAL_SCHEMA).parquet(self.journal_path)
-        journal = journal.where((F.col("job") == job) & (F.col("run_id") == run_id))
+        path = f"{self.journal_path}/job={job}/run_id={run_id}"
+        schema = T.StructType([f for f in _JOURNAL_SCHEMA.fields if f.name not in ("job", "run_id")])
         # A run's journal holds a handful of rows, one per write.
-        rows = journal.orderBy("written_at", "version").collect()
+        rows = _small_rows(self.spark, schema, path, ["written_at", "version"])
         steps: dict[str, tuple[str, str]] = {}
         for r in rows:
             if r["step"] == published_marker:
