@@ -19,6 +19,11 @@ from matchday.plans import feeds
 from matchday.sources.fetch import FetchPolicy, Transport, fetch
 
 
+def new_run_id(spark: SparkSession) -> str:
+    """A run stamp ``yyyyMMdd-HHmmss`` (UTC) for a run starting now; one value per run."""
+    return spark.range(1).select(urls.run_stamp(F.current_timestamp())).first()[0]
+
+
 def land(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Write fetched rows once and read them back (the fetch is never repeated)."""
     rows.write.mode("overwrite").parquet(path)
@@ -26,10 +31,14 @@ def land(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
 
 
 def fetch_catalog(
-    spark: SparkSession, catalog: DataFrame, run_id: str, transport: Transport, landing: str,
+    spark: SparkSession, catalog: DataFrame, run_id: str | None, transport: Transport, landing: str,
     policy: FetchPolicy = FetchPolicy(), partitions: int | None = None,
 ) -> DataFrame:
-    """Plan a run's requests from the catalog and fetch them: one row per attempt."""
+    """Plan a run's requests from the catalog and fetch them: one row per attempt.
+
+    ``run_id`` defaults to a new run stamp; every snapshot of the run shares it.
+    """
+    run_id = run_id or new_run_id(spark)
     requests = urls.plan_requests(catalog).withColumn("run_id", F.lit(run_id))
     return land(spark, fetch(requests, transport, policy, partitions), landing)
 
@@ -74,13 +83,14 @@ def follow_pages(
 
 
 def league_chain(
-    spark: SparkSession, catalog: DataFrame, run_id: str, transport: Transport, landing: str,
+    spark: SparkSession, catalog: DataFrame, run_id: str | None, transport: Transport, landing: str,
     default_season: int = 2022, policy: FetchPolicy = FetchPolicy(), partitions: int | None = None,
 ) -> DataFrame:
     """Resolve api1 leagues by name and country, then fetch their season standings and pages.
 
     The season of a resolved league is its catalog row's season, else ``default_season``.
     """
+    run_id = run_id or new_run_id(spark)
     api1 = catalog.where((F.col("provider") == "api1") & F.col("enabled"))
     searches = fetch_catalog(spark, api1, run_id, transport, f"{landing}/search", policy, partitions)
     resolved = feeds.resolved_leagues(searches).where(F.col("league_id").isNotNull())

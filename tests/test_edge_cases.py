@@ -272,3 +272,8 @@ def test_value_text_matches_python_for_many_values(spark):
     out = jt.with_texts(df, ["i"], {"k": jt.get_field(jt.parse_strict(F.col("body")), "$.k")})
     for r in out.collect():
         assert r.k == bf.text({"k": values[r.i]}, "k"), bodies[r.i]
+
+
+def test_run_stamp_is_utc(spark):
+    df = spark.createDataFrame([(dt.datetime(2026, 6, 30, 6, 0, 3, tzinfo=dt.timezone.utc),)], "ts timestamp")
+    assert df.select(urls.run_stamp(F.col("ts"))).first()[0] == "20260630-060003"
