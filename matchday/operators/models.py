@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchday import schemas
+from matchday.session import ensure_checkpoint_dir
 
 TEAM_COLUMNS = ("team_id", "team_name", "team_country", "team_founded")
 STANDING_COLUMNS = ("league_id", "team_id", "overall_league_position")
@@ -163,6 +164,10 @@ def runs_of_equal_values(
     last row, the latest run start) comes from a table of one row per
     partition, bounded by ``partitions`` and broadcast.
 
+    The two intermediate tables each feed several steps, so they are written
+    once with ``checkpoint()`` (to the session's checkpoint folder) instead of
+    being recomputed per step.
+
     ``rows`` must be distinct on ``(key, *order)``. Returns one row per run:
     ``key``, ``value``, the ``order`` columns of its first row prefixed
     ``start_``, ``size`` (rows in the run) and ``next_start_<order[0]>`` (the
@@ -172,7 +177,9 @@ def runs_of_equal_values(
     ranged = rows.repartitionByRange(partitions, *ordering).withColumn("_pid", F.spark_partition_id())
     w = Window.partitionBy("_pid").orderBy(*ordering)
     full_key = F.struct(*[F.col(c) for c in ordering])
+    ensure_checkpoint_dir(rows.sparkSession)
     t = ranged.withColumn("_prev", F.lag(F.struct(F.col(key).alias("k"), F.col(value).alias("v"))).over(w))
+    t = t.checkpoint()
 
     # One row per non-empty partition: its last row and, for the fix-up, the
     # last row of the partition before it.
@@ -195,7 +202,7 @@ def runs_of_equal_values(
     t = t.join(F.broadcast(carry.select("_pid", "_carry_start")), "_pid")
     t = t.withColumn("_run", F.coalesce(F.col("_run"), F.col("_carry_start")))
     # The run a start row ends: the run of the row just before it (same key only).
-    t = t.withColumn("_prev_run", F.coalesce(F.lag("_run").over(w), F.col("_carry_start")))
+    t = t.withColumn("_prev_run", F.coalesce(F.lag("_run").over(w), F.col("_carry_start"))).checkpoint()
 
     runs = t.groupBy(key, "_run").agg(F.first(value).alias(value), F.count("*").alias("size"))
     ends = t.where(F.col("_start").isNotNull() & prev.isNotNull() & (prev["k"] == F.col(key))).select(
