@@ -244,8 +244,8 @@ def team_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versioned name history: one interval per unbroken stretch of loads with one name.
 
     Loads of a team are ordered by time, then name; a version is a maximal run of
-    consecutive loads with the same name. Computed with range partitioning, so a
-    team holding a large share of all loads is spread over many tasks.
+    consecutive loads with the same name. A team with more loads than one task
+    should sort is spread over many tasks by range partitioning.
     """
     loads = tables.api2_teams(spark, tables_dir).select("team_id", "loaded_at", "team_name").distinct()
     setting = spark.conf.get("spark.sql.shuffle.partitions")

@@ -30,8 +30,9 @@ def python_runs(rows):
     return sorted(out, key=repr)
 
 
+@pytest.mark.parametrize("max_rows_per_key", [0, 10_000])
 @pytest.mark.parametrize("partitions", [1, 3, 16])
-def test_runs_of_equal_values_across_partitions(spark, partitions):
+def test_runs_of_equal_values_across_partitions(spark, partitions, max_rows_per_key):
     rng = random.Random(partitions)
     base = dt.datetime(2026, 1, 1)
     rows = set()
@@ -40,7 +41,7 @@ def test_runs_of_equal_values_across_partitions(spark, partitions):
         for i in range(count):
             rows.add((key, base + dt.timedelta(hours=rng.randint(0, 10_000)), rng.choice(["X", "Y", "x "])))
     df = spark.createDataFrame(sorted(rows), "k string, t timestamp, v string")
-    got = models.runs_of_equal_values(df, "k", ["t", "v"], "v", partitions)
+    got = models.runs_of_equal_values(df, "k", ["t", "v"], "v", partitions, max_rows_per_key=max_rows_per_key)
     got = sorted(
         ((r.k, r.v, r.start_t, r.size, r.next_start_t) for r in got.collect()), key=repr
     )
