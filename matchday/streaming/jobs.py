@@ -7,8 +7,8 @@ outputs are keyed by the micro-batch id:
   overwrite, so a batch that is replayed after a failure replaces its own
   output instead of adding to it;
 * replayed responses are dropped against a narrow index of the response ids
-  that earlier batches kept, partitioned by fetch day and batch so each batch
-  only reads the days it touches;
+  that earlier batches kept, partitioned by fetch month and batch so each
+  batch only reads the months it touches;
 * keyed "current" tables are upserted into a new version per batch through the
   lake's publication log, so readers always see a complete version.
 
@@ -92,34 +92,47 @@ def response_stream(spark: SparkSession, path: str, files_per_batch: int = 1) ->
 
 # -- exactly once per response -------------------------------------------------------
 
-_SEEN = T.StructType([T.StructField("response_id", T.LongType(), True), T.StructField("day", T.DateType(), True)])
+_SEEN_INDEX = T.StructType(
+    [
+        T.StructField("response_id", T.LongType(), True),
+        T.StructField("day", T.DateType(), True),
+        T.StructField("month", T.StringType(), True),
+        T.StructField("batch_id", T.LongType(), True),
+    ]
+)
 
 
 def keep_new_responses(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> DataFrame:
     """This batch's responses not seen in an earlier batch, written to the archive.
 
     Copies of a response carry the same ``fetched_at``, so earlier ids are only
-    looked up in the fetch days present in the batch: the index of kept ids is
-    partitioned by day, and the batch's few days prune it. Returns the archived
-    rows read back, which cuts the lineage for the batch's other outputs.
+    looked up in the fetch months present in the batch: the index of kept ids
+    is partitioned by fetch month and batch, and the batch's few months prune
+    it (a month keeps the number of index folders small while late rows and
+    replays, which arrive within days, still fall in the months read). Returns
+    the archived rows read back, which cuts the lineage for the batch's other
+    outputs.
     """
     seen_path, archive_path = f"{root}/seen_ids", f"{root}/archive"
-    rows = batch.dropDuplicates(["response_id"]).withColumn("day", utc_day(F.col("fetched_at")))
-    # A micro-batch spans a handful of fetch days (late rows arrive within days).
-    days = [r["day"] for r in rows.select("day").distinct().collect()]
-    if days and path_exists(spark, seen_path):
-        full = T.StructType([*_SEEN.fields, T.StructField("batch_id", T.LongType(), True)])
-        earlier = spark.read.schema(full).parquet(seen_path).where(
-            F.col("day").isin(days) & (F.col("batch_id") < batch_id)
+    rows = (
+        batch.dropDuplicates(["response_id"])
+        .withColumn("day", utc_day(F.col("fetched_at")))
+        .withColumn("month", F.date_format(F.col("day"), "yyyy-MM"))
+    )
+    # A micro-batch spans a handful of fetch months (late rows arrive within days).
+    months = [r["month"] for r in rows.select("month").distinct().collect()]
+    if months and path_exists(spark, seen_path):
+        earlier = spark.read.schema(_SEEN_INDEX).parquet(seen_path).where(
+            F.col("month").isin(months) & (F.col("batch_id") < batch_id)
         )
         rows = rows.join(earlier.select("day", "response_id"), ["day", "response_id"], "left_anti")
-    write_batch(rows.select(*schemas.RESPONSES.names, "day"), archive_path, batch_id)
+    write_batch(rows.select(*schemas.RESPONSES.names, "day", "month"), archive_path, batch_id)
     kept = spark.read.parquet(batch_path(archive_path, batch_id))
     (
-        kept.select("response_id", "day", F.lit(batch_id).cast("bigint").alias("batch_id"))
+        kept.select("response_id", "day", "month", F.lit(batch_id).cast("bigint").alias("batch_id"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", "batch_id")
+        .partitionBy("month", "batch_id")
         .parquet(seen_path)
     )
     return kept.select(*schemas.RESPONSES.names)
