@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchday import schemas
+
 # Request paths of the four feeds, without the key.
 TEAMS_PATH = "/?action=get_teams&league_id="
 STANDINGS_PATH = "/?action=get_standings&league_id="
@@ -84,7 +86,7 @@ def plan_requests(catalog: DataFrame) -> DataFrame:
             percent_encode(F.lower(F.col("country_name"))),
         ).alias("url"),
     )
-    return api2.unionByName(api1).distinct()
+    return schemas.bind(api2.unionByName(api1).distinct(), schemas.REQUESTS)
 
 
 def request_url(feed: Column, league_id: Column, season: Column, league_name: Column, country: Column, page: Column) -> Column:
