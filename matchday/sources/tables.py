@@ -26,10 +26,12 @@ def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
     A large log already scans as many splits and is left as it is; a log stored
     as a few big row groups would otherwise parse every body in one task.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan's own splits
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
