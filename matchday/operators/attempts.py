@@ -45,9 +45,12 @@ def classify(responses: DataFrame) -> DataFrame:
 
 
 def distinct_attempts(responses: DataFrame) -> DataFrame:
-    """One row per ``response_id``: replayed copies collapse, bodies excluded."""
-    cols = [c for c in responses.columns if c not in ("response_id", "body")]
-    return responses.drop("body").groupBy("response_id").agg(*[F.first(c).alias(c) for c in cols])
+    """One row per ``response_id``: replayed copies collapse, bodies excluded.
+
+    Copies are equal in every column, so a ``distinct`` over the narrow columns
+    keeps one row per id; it plans as a hash aggregation with map-side combining.
+    """
+    return responses.drop("body").distinct()
 
 
 def final_attempts(
