@@ -105,3 +105,15 @@ def test_archive_replay_is_exact(spark):
     assert rows_of_spark(replay) == rows_of_spark(original)
     jt.enable_duplicate_keys(spark)
     assert rows_of_spark(ingest.flatten_api2_teams(replay)) == rows_of_spark(ingest.flatten_api2_teams(original))
+
+
+def test_journal_starts_over_after_publish(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    lake.record_step("job", "r1", "a", "t", "v1")
+    lake.record_step("job", "r2", "a", "t", "v9")
+    assert lake.completed_steps("job", "r1") == {"a": ("t", "v1")}
+    lake.record_step("job", "r1", refresh.PUBLISHED, "", "")
+    assert lake.completed_steps("job", "r1") == {}
+    lake.record_step("job", "r1", "b", "t", "v2")
+    assert lake.completed_steps("job", "r1") == {"b": ("t", "v2")}
+    assert lake.completed_steps("job", "r2") == {"a": ("t", "v9")}
