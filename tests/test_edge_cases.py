@@ -277,3 +277,50 @@ def test_value_text_matches_python_for_many_values(spark):
 def test_run_stamp_is_utc(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 6, 30, 6, 0, 3, tzinfo=dt.timezone.utc),)], "ts timestamp")
     assert df.select(urls.run_stamp(F.col("ts"))).first()[0] == "20260630-060003"
+
+
+def _random_value(rng):
+    kind = rng.randrange(9)
+    if kind == 0:
+        return None
+    if kind == 1:
+        return rng.choice([True, False])
+    if kind == 2:
+        return rng.randint(-(10**6), 10**6)
+    if kind == 3:
+        return float(f"{rng.uniform(-1e5, 1e5):.{rng.randint(0, 6)}f}")
+    if kind == 4:
+        return rng.choice(["", " x ", "Ünïcode", "07", "None", "a,b"])
+    if kind == 5:
+        return {"n": rng.randint(0, 9)}
+    if kind == 6:
+        return [rng.randint(0, 9), "s"]
+    return str(rng.randint(1000, 2000))
+
+
+def test_teams_flattening_on_random_bodies(spark):
+    """Seeded random team arrays (made up for the test) flatten as the plain-Python rule says."""
+    import random
+
+    import bruteforce as bf
+
+    rng = random.Random(7)
+    log = []
+    for rid in range(1, 121):
+        elements = []
+        for _ in range(rng.randint(0, 6)):
+            if rng.random() < 0.15:
+                elements.append(rng.choice([None, 3, "junk", [1], {}]))
+                continue
+            obj = {k: _random_value(rng) for k in bf.TEAM_KEYS if rng.random() < 0.8}
+            elements.append(obj)
+        status = 200 if rng.random() < 0.9 else 502
+        log.append({name: None for name in schemas.RESPONSES.names} | {
+            "response_id": rid, "request_id": rid, "run_id": f"r{rid % 5}", "provider": "api2", "feed": "teams",
+            "attempt": 1, "status": status, "body": json.dumps(elements), "elapsed_ms": 1,
+            "fetched_at": T0 + dt.timedelta(seconds=rid),
+        })
+    df = spark.createDataFrame([tuple(r[n] for n in schemas.RESPONSES.names) for r in log], schemas.RESPONSES)
+    jt.enable_duplicate_keys(spark)
+    got = {tuple(bf.as_comparable(v) for v in r) for r in ingest.flatten_api2_teams(df).collect()}
+    assert got == bf.api2_teams_rows(log)
