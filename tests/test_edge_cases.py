@@ -324,3 +324,34 @@ def test_teams_flattening_on_random_bodies(spark):
     jt.enable_duplicate_keys(spark)
     got = {tuple(bf.as_comparable(v) for v in r) for r in ingest.flatten_api2_teams(df).collect()}
     assert got == bf.api2_teams_rows(log)
+
+
+def test_standings_flattening_on_random_bodies_with_replays(spark):
+    """Seeded random standings arrays (made up for the test), some rows replayed, keep repeats."""
+    import random
+    from collections import Counter
+
+    import bruteforce as bf
+
+    rng = random.Random(11)
+    log = []
+    keys = ("league_id", "team_id", "overall_league_position")
+    for rid in range(1, 81):
+        elements = []
+        for _ in range(rng.randint(0, 5)):
+            obj = {k: _random_value(rng) for k in keys if rng.random() < 0.8}
+            elements.append(obj if rng.random() < 0.9 else None)
+        if elements and rng.random() < 0.3:
+            elements.append(elements[0])  # a repeated element is kept twice
+        row = {name: None for name in schemas.RESPONSES.names} | {
+            "response_id": rid, "request_id": rid, "run_id": f"r{rid % 3}", "provider": "api2",
+            "feed": "standings", "attempt": 1, "status": 200, "body": json.dumps(elements), "elapsed_ms": 1,
+            "fetched_at": T0 + dt.timedelta(seconds=rid),
+        }
+        log.append(row)
+        if rng.random() < 0.2:
+            log.append(dict(row))  # an exact replay of the same response
+    df = spark.createDataFrame([tuple(r[n] for n in schemas.RESPONSES.names) for r in log], schemas.RESPONSES)
+    jt.enable_duplicate_keys(spark)
+    got = Counter(tuple(bf.as_comparable(v) for v in r) for r in ingest.flatten_api2_standings(df).collect())
+    assert got == bf.api2_standings_rows(log)
