@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchday.llm.storage import kept, written
+from matchday.llm.words_bpe import WordBpe, WordCache
 
 REGION, ISLANDS, EPOCHS = 8192, 2, 2
 POPULATION, GENERATIONS = 3, 4
@@ -33,23 +34,12 @@ class WordEncoder:
     A bounded cache holds the ids of words as bytes of little-endian 32-bit numbers.
     """
 
-    def __init__(self, tokenizer_json: str, cached: int = 500_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.cached, self.cache = Tokenizer.from_str(tokenizer_json), cached, {}
+    def __init__(self, tokenizer_json: str):
+        self.cache = WordCache(WordBpe(tokenizer_json).ids)
 
     def encode(self, text: str) -> bytes:
         words = OTHER_BLANKS.split(text) if SEPARATORS.search(text) else text.split()
-        try:
-            return b"".join(map(self.cache.__getitem__, words))
-        except KeyError:
-            missing = list({w for w in words if w not in self.cache})
-        if len(self.cache) + len(missing) > self.cached:
-            self.cache, missing = {}, list(set(words))
-        found = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        own = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(missing, found)}
-        self.cache.update((w, ids) for w, ids in own.items() if len(w) <= 64)
-        return b"".join([own[w] if w in own else self.cache[w] for w in words])
+        return b"".join(map(self.cache.__getitem__, words))
 
 
 def pieces_of(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:

@@ -1,7 +1,8 @@
 """Exact token counts of whole texts, without moving a single word between tasks.
 
 GPT-2's split pattern never joins characters across a lone space between two visible
-characters. So a text is cut there, and the counts of its units add up. Two lookups
+characters, nor across a lone line break. So a text is cut there, and the counts of its
+units add up. Two lookups
 serve a unit: a broadcast table of the corpus's most frequent units, and a cache that
 each worker fills by encoding what it has not seen.
 """
@@ -19,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchday.llm.storage import kept
+from matchday.llm.words_bpe import WordBpe, WordCache
 
-#: Units longer than this are encoded each time and never stored.
+#: Longer units don't enter the broadcast table.
 LONGEST_STORED = 64
-#: Units in the broadcast table, kept for each task while counting, and kept by a worker's cache.
-FREQUENT, PER_TASK, CACHED = 50_000, 20_000, 400_000
+#: Units in the broadcast table, and those that each task names as its most frequent.
+FREQUENT, PER_TASK = 50_000, 20_000
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Stands for a unit that touches other white space, so that the text needs LONE_SPACE.
 UNCLEAN = -(1 << 60)
@@ -37,53 +39,33 @@ def special_strings(tokenizer_json: str) -> list[str]:
 class UnitCounter:
     """Counts the tokens of texts; ``frequent`` maps units (after a space) to counts."""
 
-    def __init__(self, tokenizer_json: str, frequent: dict[str, int], cached: int = CACHED):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+    def __init__(self, tokenizer_json: str, frequent: dict[str, int]):
         special = sorted(special_strings(tokenizer_json), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special))) if special else None
-        self.frequent, self.cache, self.cached = frequent, dict(frequent), len(frequent) + cached
-
-    def encode(self, texts: list[str]) -> list[int]:
-        return [len(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.plain, self.spaced = WordBpe(tokenizer_json), WordBpe(tokenizer_json, " ")
+        self.frequent, self.cache = frequent, WordCache(self.unit)
 
-    def learn(self, units: list[str]) -> None:
-        """Fill the cache with units that stand after a lone space."""
-        if len(self.cache) + len(units) > self.cached:
-            self.cache = dict(self.frequent)
-        clean = [u for u in units if u and not u[0].isspace() and not u[-1].isspace()]
-        self.cache.update(dict.fromkeys(set(units).difference(clean), UNCLEAN))
-        self.cache.update(zip(clean, self.encode([" " + u for u in clean])))
+    def unit(self, unit: str) -> int:
+        """Tokens of a unit that stands after a space; far below 0 if it touches white space."""
+        if unit in self.frequent:
+            return self.frequent[unit]
+        return len(self.spaced.ids(unit)) // 4 if unit and not unit[0].isspace() and not unit[-1].isspace() else UNCLEAN
 
     def segment(self, text: str) -> int:
-        """Tokens of a text without special strings."""
-        units = text.split(" ")
-        if units[0] == "" or units[0][-1].isspace():
-            return self.by_pattern(text)
-        total = self.encode([units[0]])[0] + self.sum_of(units[1:])
+        """Tokens of a text without special strings. A lone line break is one token."""
+        total = text.count("\n")
+        for line in text.split("\n"):
+            first, *units = line.split(" ")
+            if not first or first[0].isspace() or first[-1].isspace():
+                return self.by_pattern(text)
+            total += len(self.plain.ids(first)) // 4 + sum(map(self.cache.__getitem__, units))
         return total if total >= 0 else self.by_pattern(text)
 
-    def sum_of(self, units: list[str]) -> int:
-        """Tokens of units that each stand after a space; far below 0 if one is unclean."""
-        try:
-            return sum(map(self.cache.__getitem__, units))
-        except KeyError:
-            missing = {u for u in units if u not in self.cache and len(u) <= LONGEST_STORED}
-            if missing:
-                self.learn(sorted(missing))
-        total = 0
-        for u in units:
-            n = self.cache.get(u)
-            if n is None:
-                n = UNCLEAN if not u or u[0].isspace() or u[-1].isspace() else self.encode([" " + u])[0]
-            total += n
-        return total
-
     def by_pattern(self, text: str) -> int:
         """For texts with runs of white space: cut only at lone spaces."""
         first, *units = LONE_SPACE.split(text)
-        return self.encode([first])[0] + self.sum_of(units)
+        last = len(self.spaced.ids(units.pop())) // 4 if units else 0  # white space may end it
+        return len(self.plain.ids(first)) // 4 + sum(map(self.cache.__getitem__, units)) + last
 
     def count(self, text: str | None) -> int:
         if not text:
@@ -105,7 +87,8 @@ def frequent_units(docs: DataFrame, size: int = FREQUENT) -> list[str]:
         counts: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                counts.update((text or "").split(" ")[1:])
+                for line in (text or "").split("\n"):
+                    counts.update(line.split(" ")[1:])
             if len(counts) > 10 * PER_TASK:
                 counts = Counter(dict(counts.most_common(5 * PER_TASK)))
         best = [(u, n) for u, n in counts.most_common(PER_TASK) if n > 1 and u and len(u) <= LONGEST_STORED and not u[0].isspace() and not u[-1].isspace()]
@@ -128,7 +111,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
     if kind["pre_tokenizer"].get("type") != "ByteLevel" or kind["pre_tokenizer"].get("add_prefix_space") or kind["normalizer"]:
         raise ValueError("count_tokens needs a byte-level tokenizer without normaliser or prefix space")
     units = frequent_units(docs)
-    lengths = UnitCounter(tokenizer_json, {}).encode([" " + u for u in units])
+    lengths = map(UnitCounter(tokenizer_json, {}).unit, units)
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, dict(zip(units, lengths))))
     key = uuid.uuid4().hex
 
