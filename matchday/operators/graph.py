@@ -1,10 +1,8 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Label propagation: every node starts with its own name as label and repeatedly
-takes the smallest label among itself and its neighbours, until no label
-changes. Each round is two joins and one aggregation, all distributed; lineage
-is cut with ``checkpoint()`` every few rounds so long chains stay cheap to plan.
-The number of rounds is bounded by the graph's diameter.
+Edges are rewired to ever smaller neighbours, first those to larger nodes, then those to
+smaller ones, until every node hangs directly on the smallest node of its component. The
+number of rounds grows with the logarithm of the longest chain, and there is no limit to it.
 """
 
 from __future__ import annotations
@@ -15,34 +13,31 @@ from pyspark.sql import functions as F
 from matchday.session import ensure_checkpoint_dir
 
 
-def connected_components(
-    spark: SparkSession, edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 4
-) -> DataFrame:
+def _rewired(edges: DataFrame, nearest: DataFrame) -> DataFrame:
+    """``src, dst, low``: each edge with the smallest neighbour of ``src``."""
+    return edges.join(nearest.groupBy("src").agg(F.min("dst").alias("low")).checkpoint(), "src")
+
+
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one link, to a node that has none."""
+    several = links.groupBy("src").count().where("count > 1").select("src")
+    return several.unionByName(links.select(F.col("dst").alias("src")).join(links.select("src"), "src", "left_semi")).isEmpty()
+
+
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Map every node of ``edges(src, dst)`` to ``cluster``, the smallest node of its component.
 
-    Returns ``(node, cluster)``, one row per node that has an edge.
+    Returns ``(node, cluster)``, one row per node that has an edge. Edges with a null end
+    are ignored.
     """
     ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("cluster")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        current = labels.alias("cur")
-        offered = both.alias("e").join(current, F.col("e.src") == F.col("cur.node")).select(
-            F.col("e.dst").alias("node"), F.col("cur.cluster").alias("cluster")
-        )
-        best = offered.unionByName(labels).groupBy("node").agg(F.min("cluster").alias("cluster"))
-        best = best.checkpoint() if round_no % checkpoint_every == 0 else best.cache()
-        changed = (
-            best.alias("new")
-            .join(labels.alias("old"), "node")
-            .where(F.col("new.cluster") != F.col("old.cluster"))
-            .limit(1)
-            .count()
-        )
-        labels.unpersist()
-        labels = best
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    edges = edges.select("src", "dst").where("src is not null and dst is not null")
+    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct().checkpoint()
+    links = edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct().checkpoint()
+    while not _settled(links):
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        with_self = both.unionByName(links.select("dst", F.col("dst").alias("src")))
+        large = _rewired(both, with_self).where("dst > src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct().checkpoint()
+        small = _rewired(large, large)
+        links = small.where("dst != low").select(F.col("dst").alias("src"), F.col("low").alias("dst")).unionByName(small.select("src", F.col("low").alias("dst"))).distinct().checkpoint()
+    return nodes.join(links, nodes.node == links.src, "left").select("node", F.coalesce("dst", "node").alias("cluster"))
