@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import decontamination, exact_dedup, language_id, packing, pseudonyms, quality, sharding, token_counts
+from matchday.llm import decontamination, exact_dedup, jaccard_join, language_id, packing, pseudonyms, quality, repeated_text, sharding, token_counts
 from matchday.llm.storage import held_out, shared_path
 from matchday.sources.tables import read_table
 
@@ -74,3 +74,23 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal data replaced; ``spark.matchday.pseudonym.key`` keeps links across runs."""
     key = spark.conf.get("spark.matchday.pseudonym.key", None) or secrets.token_hex(32)
     return pseudonyms.pseudonymise(read_table(spark, tables_dir, "documents").select("doc_id", "text"), key)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word shingles."""
+    return jaccard_join.group_similar(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    docs = read_table(spark, tables_dir, "documents")
+    lost = repeated_text.remove_repeats(docs).select(
+        "doc_id", F.reduce("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole_sha256"))
+    return whole.join(lost, "doc_id", "left").select(
+        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
+        F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"),
+    )
