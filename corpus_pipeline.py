@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchday.llm import decontamination, exact_dedup, jaccard_join, language_id, packing
 from matchday.llm.queries import tokenizer
-from matchday.llm.storage import held_out, written
+from matchday.llm.storage import held_out, matching, written
 from matchday.sources.tables import read_table
 
 
@@ -23,14 +23,12 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    kept = exact_dedup.group_equal_texts(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return matching(docs, exact_dedup.group_equal_texts(docs).where("not kept"), "left_anti")
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of similar texts."""
-    kept = jaccard_join.group_similar(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return matching(docs, jaccard_join.group_similar(docs).where("doc_id != component_id"), "left_anti")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.llm.storage import written
+from matchday.llm.storage import matching, written
 from matchday.operators.graph import connected_components
 
 #: Buckets in which shingles are counted, to tell the very common ones from the rest.
 BUCKETS = 1 << 18
-BITS = 512
+#: Bits of a bitmap. Long texts fill theirs, which weakens the bound but loses nothing.
+BITS = 4096
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
 #: A random odd number stands for each byte; capitals share those of small letters.
@@ -169,8 +170,8 @@ def verified_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int)
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pa.array(out, pa.bool_())
 
-    ends = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct()
-    sets = written(docs.join(ends, "doc_id", "left_semi").select("doc_id", hashed(F.coalesce(F.col("text"), F.lit(""))).alias("set")), "shingle-sets")
+    ends = pairs.select(F.explode(F.array("src", "dst")).alias("doc_id"))
+    sets = written(matching(docs, ends).select("doc_id", hashed(F.coalesce(F.col("text"), F.lit(""))).alias("set")), "shingle-sets")
     a, b = (sets.select(F.col("doc_id").alias(end), F.col("set").alias(f"{end}_set")) for end in ("src", "dst"))
     return pairs.join(a, "src").join(b, "dst").where(similar("src_set", "dst_set")).select("src", "dst")
 

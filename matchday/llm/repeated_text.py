@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.llm.storage import written
+from matchday.llm.storage import matching, written
 
 #: Bytes of the short strings whose smallest hash names a phrase.
 SHORT = 96
@@ -118,7 +118,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     parsed = written(docs.select("doc_id", F.explode(parse("text")).alias("p")).select("doc_id", "p.*"), "phrases")
     recurring = parsed.groupBy("key").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("key")
     own = parsed.join(recurring, "key", "left_semi").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "key"))).alias("phrases"))
-    texts = written(docs.join(own, "doc_id"), "texts-with-repeats")
+    own = written(own, "recurring-phrases")
+    texts = written(matching(docs, own).join(own, "doc_id"), "texts-with-repeats")
     cut = texts.select("doc_id", F.explode("phrases").alias("p"), "text").select(
         "doc_id", "p.key", "p.start", F.substring("text", (F.col("p.start") + 1).cast("int"), (F.col("p.end") - F.col("p.start") + length - 1).cast("int")).alias("context")
     )

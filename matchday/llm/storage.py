@@ -28,6 +28,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Ids that may be broadcast: 16 MB of numbers. More of them meet the documents in a shuffle.
+BROADCAST_IDS = 1_000_000
+
+
+def matching(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The documents whose ``doc_id`` is among ``ids``, or with ``left_anti`` the others.
+
+    Whole texts are shuffled only if the ids are too many to send to every task.
+    """
+    ids = written(ids.select("doc_id").distinct(), "ids")
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
+
+
 def held_out(doc_id: str = "doc_id"):
     """True for the quarter of the documents that no model may learn from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
