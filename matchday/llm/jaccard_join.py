@@ -197,7 +197,10 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFra
     links = written(verified_links(written(possible(stars, facts, percent), "stars"), docs, width, percent), "links")
     clusters = connected_components(docs.sparkSession, links)
     known = written(facts.join(clusters, facts.doc_id == clusters.node, "left").select("doc_id", "n_shingles", "bits", F.coalesce("cluster", "doc_id").alias("cluster")), "clusters")
-    open_tiles = tiles.join(known.select("doc_id", "cluster"), "doc_id").groupBy("tile").agg(F.min("cluster").alias("a"), F.max("cluster").alias("b"), F.count("*").alias("n")).where("a != b and n > 2")
+    members = [F.bit_xor(F.xxhash64("doc_id", F.lit(seed))).alias(f"members{seed}") for seed in (1, 2)]
+    open_tiles = tiles.join(known.select("doc_id", "cluster"), "doc_id").groupBy("tile").agg(F.min("cluster").alias("a"), F.max("cluster").alias("b"), F.count("*").alias("n"), *members)
+    # a shared passage opens many tiles with the same documents: one of them is enough
+    open_tiles = open_tiles.where("a != b and n > 2").groupBy("n", "members1", "members2").agg(F.min("tile").alias("tile")).select("tile")
     rest = tiles.join(open_tiles, "tile", "left_semi").join(known, "doc_id").groupBy("tile").applyInArrow(unlinked_pairs(percent), "src long, dst long").distinct()
     more = verified_links(written(rest, "pairs"), docs, width, percent)
     clusters = connected_components(docs.sparkSession, links.unionByName(more))
