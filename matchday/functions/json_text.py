@@ -39,14 +39,15 @@ def enable_duplicate_keys(spark: SparkSession) -> None:
     spark.conf.set(DUPLICATE_KEYS_CONF, "true")
 
 
-def parse_strict(body: Column) -> Column:
-    """Parse JSON text to VARIANT; text that is not JSON fails the query."""
-    return F.parse_json(body)
-
-
 def parse_lenient(body: Column) -> Column:
-    """Parse JSON text to VARIANT; text that is not JSON gives SQL NULL."""
-    return F.try_parse_json(body)
+    """Parse JSON text to VARIANT; text that is not JSON gives SQL NULL.
+
+    Spark's parser stops after the first value. Here the body is parsed as the first
+    element of an array, so text after it shows as a further element or as an error.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
+    alone = (F.try_variant_get(whole, "$[1]", "string") == "end") & F.try_variant_get(whole, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(whole, "$[0]", "variant"))
 
 
 def variant_type(v: Column) -> Column:
@@ -191,7 +192,7 @@ def int_value(v: Column, dtype: str = "bigint") -> Column:
     s = F.try_variant_get(v, "$", "string")
     return (
         F.when(t.isin(*_INTEGER_TYPES), F.try_variant_get(v, "$", dtype))
-        .when((t == "STRING") & s.rlike(r"^-?[0-9]+$"), s.try_cast(dtype))
+        .when((t == "STRING") & s.rlike(r"^-?[0-9]+\z"), s.try_cast(dtype))
         .otherwise(F.lit(None).cast(dtype))
     )
 

@@ -31,14 +31,6 @@ def name_key(col: Column) -> Column:
     """Column expression for :func:`name_key_text`, evaluated in Arrow batches."""
 
     def normalise(names: pd.Series) -> pd.Series:
-        import re as _re
-        import unicodedata as _ud
-
-        spaces = _re.compile(r"\s+")
-
-        def one(name: str) -> str:
-            return spaces.sub(" ", _ud.normalize("NFC", name).casefold().strip())
-
-        return names.map(one, na_action="ignore")
+        return names.map(name_key_text, na_action="ignore")
 
     return F.pandas_udf(normalise, T.StringType())(col)

@@ -130,12 +130,6 @@ def merge_by_key(target: DataFrame, staged: DataFrame, keys: list[str]) -> DataF
     return kept.unionByName(staged.select(*target.columns))
 
 
-def rank_within(rows: DataFrame, partition: list[str], order: list, name: str = "place") -> DataFrame:
-    """Number rows 1.. within each partition under ``order``."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return rows.withColumn(name, F.row_number().over(w))
-
-
 def newest_per_key(rows: DataFrame, keys: list[str], newest: list[str], smallest: str) -> DataFrame:
     """Per key, the row with the greatest ``newest`` columns, ties to the smallest ``smallest``.
 
@@ -152,9 +146,7 @@ def newest_per_key(rows: DataFrame, keys: list[str], newest: list[str], smallest
     )
 
 
-def runs_of_equal_values(
-    rows: DataFrame, key: str, order: list[str], value: str, partitions: int, max_rows_per_key: int = 5_000_000
-) -> DataFrame:
+def runs_of_equal_values(rows: DataFrame, key: str, order: list[str], value: str, partitions: int) -> DataFrame:
     """Maximal runs of consecutive equal ``value`` per ``key`` in ``order``.
 
     ``rows`` must be distinct on ``(key, *order)``. Returns one row per run:
@@ -162,34 +154,6 @@ def runs_of_equal_values(
     ``start_``, ``size`` (rows in the run) and ``next_start_<order[0]>`` (the
     first ``order`` column of the next run of the key, NULL for the last).
 
-    The plan is chosen from a measured size, like a broadcast threshold: when no
-    key has more than ``max_rows_per_key`` rows, a window per key is cheapest;
-    otherwise the rows are range-partitioned so a hot key is spread over many
-    tasks (:func:`_runs_by_range`).
-    """
-    biggest = rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if biggest > max_rows_per_key:
-        return _runs_by_range(rows, key, order, value, partitions)
-    w = Window.partitionBy(key).orderBy(*order)
-    starts = F.coalesce(~F.lag(value).over(w).eqNullSafe(F.col(value)), F.lit(True)).cast("int")
-    numbered = rows.withColumn("_starts", starts).withColumn(
-        "_run", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    runs = numbered.groupBy(key, "_run").agg(
-        F.first(value).alias(value),
-        F.min(F.struct(*[F.col(c) for c in order])).alias("_first"),
-        F.count("*").alias("size"),
-    )
-    nxt = Window.partitionBy(key).orderBy("_run")
-    return runs.select(
-        key, value, *[F.col(f"_first.{c}").alias(f"start_{c}") for c in order], "size",
-        F.lead(F.col(f"_first.{order[0]}")).over(nxt).alias(f"next_start_{order[0]}"),
-    )
-
-
-def _runs_by_range(rows: DataFrame, key: str, order: list[str], value: str, partitions: int) -> DataFrame:
-    """:func:`runs_of_equal_values` for keys too large for one task.
-
     Gaps and islands without a window per key: the rows are range-partitioned
     on ``(key, *order)``, so a key with a huge number of rows is spread over
     several partitions. Each partition finds its run starts with a window over

@@ -12,7 +12,7 @@ from matchday.functions import json_text as jt
 from matchday.operators import models
 from matchday.plans import ingest
 from matchday.sinks import files
-from matchday.sinks.lake import default_root, path_exists
+from matchday.sinks.lake import default_root, new_version, path_exists
 from matchday.sources import tables
 
 log = logging.getLogger(__name__)
@@ -62,9 +62,9 @@ def append_raw_teams(spark: SparkSession, tables_dir: str, run_id: str | None =
     check = ingest.check_run(responses, "teams", run_id)
     if check.invalid_json:
         raise ingest.InvalidBody(f"run {run_id}: teams bodies that are not JSON")
-    if check.publishable:
+    if check.requests and check.publishable:
         rows = ingest.flatten_api2_teams(responses, run_id).withColumn("loaded_at", F.current_timestamp())
-        files.write_run_partitions(schemas.bind(rows, RAW_TEAMS), path)
+        files.replace_run(schemas.bind(rows, RAW_TEAMS), path, run_id)
     return spark.read.schema(RAW_TEAMS).parquet(path).select(*RAW_TEAMS.names)
 
 
@@ -82,9 +82,10 @@ def snapshot_all_runs(spark: SparkSession, responses: DataFrame, path: str) -> t
     ok_runs = status.where(F.col("reason").isNull()).select("run_id")
     rows = ingest.flatten_api2_teams(responses.join(ok_runs, "run_id", "left_semi"))
     snapshot_schema = schemas.with_run(schemas.TEAMS)
-    files.write_run_partitions(schemas.bind(rows, snapshot_schema), path)
+    version = f"{path}/{new_version()}"  # a run without rows leaves none behind
+    files.write_run_partitions(schemas.bind(rows, snapshot_schema), version)
     report = status.where(F.col("reason").isNotNull()).select("run_id", "reason")
-    written = files.read_run_partitions(spark, path, snapshot_schema).join(ok_runs, "run_id", "left_semi")
+    written = files.read_run_partitions(spark, version, snapshot_schema).join(ok_runs, "run_id", "left_semi")
     return written.select(*snapshot_schema.names), report
 
 

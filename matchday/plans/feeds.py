@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchday import schemas
@@ -17,7 +17,7 @@ from matchday.functions import json_text as jt
 from matchday.functions import urls
 from matchday.operators import attempts, flatten
 from matchday.sinks import files
-from matchday.sinks.lake import default_root
+from matchday.sinks.lake import default_root, new_version
 from matchday.sources import tables
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,7 @@ def latest_attempt_per_request(spark: SparkSession, tables_dir: str) -> DataFram
 def _empty_answer():
     """Status-200 body that is ``[]`` or an envelope whose ``response`` is ``[]``."""
     v = jt.parse_lenient(F.col("body"))
-    empty_array = F.col("body").rlike(r"^[ \t\n\r]*\[[ \t\n\r]*\][ \t\n\r]*$") & v.isNotNull()
+    empty_array = F.col("body").rlike(r"^[ \t\n\r]*\[[ \t\n\r]*\][ \t\n\r]*\z") & v.isNotNull()
     empty_envelope = F.col("body").rlike(r"^[ \t\n\r]*\{") & (
         F.size(F.try_variant_get(v, "$.response", "array<variant>")) == 0
     )
@@ -176,16 +176,11 @@ def rejects(responses: DataFrame) -> DataFrame:
 def response_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write rejects to a Parquet folder per run and report counts per reason."""
     out = rejects(_responses(spark, tables_dir))
-    reasons = (
-        "no_answer", "http_error", "invalid_json", "not_array", "not_object", "api_errors", "not_object_element",
-    )
-    counts = Observation("reject_counts")
-    observed = out.observe(counts, *[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
-    path = f"{default_root(spark, tables_dir)}/rejects"
-    files.write_run_partitions(observed, path)
-    log.info("rejects per reason: %s", counts.get)
-    schema = out.schema
-    return spark.read.schema(schema).parquet(path).select(*out.columns)
+    path = f"{default_root(spark, tables_dir)}/rejects/{new_version()}"  # resolved rejects stay behind
+    files.write_run_partitions(out, path)
+    found = spark.read.schema(out.schema).parquet(path).select(*out.columns)
+    log.info("rejects per reason: %s", {r.reason: r["count"] for r in found.groupBy("reason").count().collect()})
+    return found
 
 
 def response_archive_replay(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,10 @@ driver except the yes/no answer "are there more requests?".
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,18 +58,19 @@ def _page_totals(responses: DataFrame) -> DataFrame:
 
 def follow_pages(
     spark: SparkSession, first_pages: DataFrame, transport: Transport, landing: str,
-    policy: FetchPolicy = FetchPolicy(), max_rounds: int = 10, partitions: int | None = None,
+    policy: FetchPolicy = FetchPolicy(), partitions: int | None = None,
 ) -> DataFrame:
     """Fetch season standings page after page until every announced page is in.
 
     ``first_pages`` holds ``run_id, league_id, season`` rows. Round 1 fetches
     page 1; each later round fetches the pages up to the largest total any
-    usable answer reported that were not requested yet.
+    usable answer reported that were not requested yet. Each page is requested in one
+    round only, so the rounds end when no answer announces a new page.
     """
     keys = ["run_id", "league_id", "season"]
     requests = first_pages.select(*keys).distinct().withColumn("page", F.lit(1))
     landed: DataFrame | None = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         requests = requests.select(
             *keys, "page",
             F.lit("api1").alias("provider"), F.lit("season_standings").alias("feed"),
@@ -78,8 +83,7 @@ def follow_pages(
         asked = landed.select(*keys, "page").distinct()
         requests = wanted.join(asked, [*keys, "page"], "left_anti")
         if requests.isEmpty():
-            break
-    return landed
+            return landed
 
 
 def league_chain(
@@ -123,10 +127,9 @@ def rerun_failed(
             F.col("feed"), F.col("league_id"), F.col("season"), F.col("league_name"), F.col("country"), F.col("page")
         ).alias("url"),
     )
-    budget = FetchPolicy(
-        max_attempts=max(1, min(policy.max_attempts, max_total_attempts)), timeout_s=policy.timeout_s,
-        backoff_s=policy.backoff_s, max_backoff_s=policy.max_backoff_s, retry_statuses=policy.retry_statuses,
-    )
-    fresh = fetch(requests, transport, budget, partitions, first_attempt="next_attempt")
-    fresh = land(spark, fresh.where(F.col("attempt") <= max_total_attempts), landing)
-    return responses.unionByName(fresh)
+    rounds = []
+    for left in range(1, max_total_attempts + 1):  # requests with as many attempts left
+        own = requests.where(F.col("next_attempt") == max_total_attempts - left + 1)
+        budget = replace(policy, max_attempts=min(policy.max_attempts, left))
+        rounds.append(fetch(own, transport, budget, partitions, first_attempt="next_attempt"))
+    return responses.unionByName(land(spark, reduce(DataFrame.unionByName, rounds), landing))

@@ -20,7 +20,7 @@ from matchday.operators import graph, models
 from matchday.sinks.lake import Lake, default_root
 from matchday.sources import tables
 
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 
 
 # -- gold and silver ----------------------------------------------------------------
@@ -244,8 +244,8 @@ def team_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versioned name history: one interval per unbroken stretch of loads with one name.
 
     Loads of a team are ordered by time, then name; a version is a maximal run of
-    consecutive loads with the same name. A team with more loads than one task
-    should sort is spread over many tasks by range partitioning.
+    consecutive loads with the same name. Range partitioning spreads a team with many
+    loads over many tasks.
     """
     loads = tables.api2_teams(spark, tables_dir).select("team_id", "loaded_at", "team_name").distinct()
     setting = spark.conf.get("spark.sql.shuffle.partitions")
@@ -420,7 +420,7 @@ def standings_position_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def team_founded_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Founding-year text typed as an integer where it is one (``1888`` or ``1888.0``)."""
     pairs = tables.api2_teams(spark, tables_dir).groupBy("team_id", "team_founded").agg(F.count("*").alias("rows"))
-    year = F.when(F.col("team_founded").rlike(r"^[0-9]{4}(\.0)?$"), F.substring("team_founded", 1, 4).cast("int"))
+    year = F.when(F.col("team_founded").rlike(r"^[0-9]{4}(\.0)?\z"), F.substring("team_founded", 1, 4).cast("int"))
     return pairs.select("team_id", "team_founded", year.alias("founded_year"), "rows")
 
 
@@ -451,9 +451,9 @@ def raw_duplicate_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def team_rules() -> list[tuple[str, object]]:
     """Validation rules of raw team rows, in order: (reason, failing condition)."""
     return [
-        ("bad_id", ~F.col("team_id").rlike(r"^[1-9][0-9]*$")),
+        ("bad_id", ~F.col("team_id").rlike(r"^[1-9][0-9]*\z")),
         ("no_name", F.trim(F.col("team_name")).isin("", "None")),
-        ("bad_founded", ~F.col("team_founded").rlike(r"^[0-9]{4}$")),
+        ("bad_founded", ~F.col("team_founded").rlike(r"^[0-9]{4}\z")),
     ]
 
 
@@ -480,8 +480,8 @@ def validate_silver_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- cross-provider identity -----------------------------------------------------------
 
 
-def name_pairs(api2_teams: DataFrame, api1_standings: DataFrame) -> DataFrame:
-    """api2 and api1 team ids sharing a normalised name (see :func:`names.name_key`)."""
+def provider_names(api2_teams: DataFrame, api1_standings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct api2 and api1 team ids with each of their normalised names (see :func:`names.name_key`)."""
     a2 = api2_teams.where(F.col("team_name").isNotNull()).select("team_id", "team_name").distinct()
     a1 = api1_standings.where(F.col("team_name").isNotNull() & F.col("team_id").isNotNull()).select(
         "team_id", "team_name"
@@ -489,8 +489,12 @@ def name_pairs(api2_teams: DataFrame, api1_standings: DataFrame) -> DataFrame:
     a2 = a2.select(F.col("team_id").alias("api2_team_id"), names.name_key(F.col("team_name")).alias("name_key"))
     a1 = a1.select(F.col("team_id").alias("api1_team_id"), names.name_key(F.col("team_name")).alias("name_key"))
     keep = ~F.col("name_key").isin("", "none")
-    a2 = a2.where(keep).distinct()
-    a1 = a1.where(keep).distinct()
+    return a2.where(keep).distinct(), a1.where(keep).distinct()
+
+
+def name_pairs(api2_teams: DataFrame, api1_standings: DataFrame) -> DataFrame:
+    """api2 and api1 team ids sharing a normalised name."""
+    a2, a1 = provider_names(api2_teams, api1_standings)
     return a2.join(a1, "name_key").select("api2_team_id", "api1_team_id", "name_key")
 
 
@@ -501,12 +505,14 @@ def cross_provider_team_exact_match(spark: SparkSession, tables_dir: str) -> Dat
 
 def team_alias_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of team ids linked through shared normalised names."""
-    pairs = name_pairs(tables.api2_teams(spark, tables_dir), tables.api1_standings(spark, tables_dir))
-    edges = pairs.select(
-        F.concat(F.lit("api2:"), F.col("api2_team_id")).alias("src"),
-        F.concat(F.lit("api1:"), F.col("api1_team_id").cast("string")).alias("dst"),
-    ).distinct()
-    components = graph.connected_components(spark, edges)
+    a2, a1 = provider_names(tables.api2_teams(spark, tables_dir), tables.api1_standings(spark, tables_dir))
+    # each id is linked to its names that both providers use, so links grow with the ids
+    links = a2.join(a1, "name_key", "left_semi").select(F.concat(F.lit("api2:"), "api2_team_id").alias("src"), "name_key")
+    links = links.unionByName(
+        a1.join(a2, "name_key", "left_semi").select(F.concat(F.lit("api1:"), F.col("api1_team_id").cast("string")).alias("src"), "name_key")
+    )
+    edges = links.select("src", F.concat(F.lit("name:"), "name_key").alias("dst"))
+    components = graph.connected_components(spark, edges).where(~F.col("node").startswith("name:"))
     sizes = components.groupBy("cluster").agg(F.count("*").alias("size"))
     return components.join(sizes, "cluster").select("node", "cluster", "size")
 

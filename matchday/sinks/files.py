@@ -88,5 +88,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 def text_order(col: str) -> list:
     """Sort keys putting integer text first in numeric order, other text after."""
-    as_int = F.when(F.col(col).rlike(r"^-?[0-9]+$"), F.col(col).try_cast("bigint"))
+    as_int = F.when(F.col(col).rlike(r"^-?[0-9]+\z"), F.col(col).try_cast("bigint"))
     return [as_int.asc_nulls_last()]
+
+
+def replace_run(df: DataFrame, path: str, run_id: str) -> None:
+    """Make ``df`` the rows of one run in a layout partitioned by run, also if there are none."""
+    df.where(F.col("run_id") == run_id).drop("run_id").write.mode("overwrite").parquet(f"{path}/run_id={run_id}")

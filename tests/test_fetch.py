@@ -66,6 +66,30 @@ def test_follow_pages_fetches_every_announced_page(spark, tmp_path):
     assert pages == [1, 2, 3]
 
 
+def test_follow_pages_when_each_page_announces_one_more(spark, tmp_path):
+    jt.enable_duplicate_keys(spark)
+
+    def growing(provider, path, timeout_s):
+        page = int(path.partition("page=")[2].partition("&")[0] or 1)
+        return 200, json.dumps({"paging": {"current": page, "total": min(page + 1, 14)}, "response": []}), None
+
+    first = spark.createDataFrame([("r1", 7, 2025)], "run_id string, league_id bigint, season bigint")
+    landed = fetching.follow_pages(spark, first, growing, str(tmp_path), FAST)
+    assert sorted(r.page for r in landed.collect()) == list(range(1, 15))
+
+
+def test_rerun_failed_stays_within_each_requests_bound(spark, tmp_path):
+    jt.enable_duplicate_keys(spark)
+    # made-up failures after one and after four attempts
+    failed = spark.createDataFrame(
+        [(n, n, "r1", "api2", "teams", n, None, None, None, None, n, 502, "<html>", "HTTP 502", 5, None) for n in (1, 4)],
+        schemas.RESPONSES,
+    ).withColumn("fetched_at", F.current_timestamp())
+    out = fetching.rerun_failed(spark, failed, lambda provider, path, timeout_s: (502, "<html>", "HTTP 502"), str(tmp_path), max_total_attempts=5, policy=FAST)
+    attempts = sorted((r.request_id, r.attempt) for r in out.collect())
+    assert attempts == [(1, a) for a in range(1, 2 + FAST.max_attempts) if a <= 5] + [(4, 4), (4, 5)]
+
+
 def test_league_chain_resolves_then_fetches_standings(spark, tmp_path):
     jt.enable_duplicate_keys(spark)
     catalog = spark.createDataFrame(
