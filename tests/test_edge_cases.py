@@ -120,14 +120,14 @@ def test_gold_edge_fixture(spark, edge_responses):
 def test_value_text_rules(spark, literal, expected):
     jt.enable_duplicate_keys(spark)
     df = spark.createDataFrame([(f'{{"k": {literal}}}',)], "body string")
-    v = jt.get_field(jt.parse_strict(F.col("body")), "$.k")
+    v = jt.get_field(jt.parse_lenient(F.col("body")), "$.k")
     assert jt.with_texts(df, [], {"k": v}).first()[0] == expected
 
 
 def test_absent_key_and_repeated_key(spark):
     jt.enable_duplicate_keys(spark)
     df = spark.createDataFrame([('{"a": "first", "a": "last"}',)], "body string")
-    v = jt.parse_strict(F.col("body"))
+    v = jt.parse_lenient(F.col("body"))
     got = jt.with_texts(df, [], {"a": jt.get_field(v, "$.a"), "m": jt.get_field(v, "$.missing")}).first()
     assert tuple(got) == ("last", "")
 
@@ -269,7 +269,7 @@ def test_value_text_matches_python_for_many_values(spark):
     bodies = [(i, json.dumps({"k": v})) for i, v in enumerate(values)]
     df = spark.createDataFrame(bodies, "i int, body string")
     jt.enable_duplicate_keys(spark)
-    out = jt.with_texts(df, ["i"], {"k": jt.get_field(jt.parse_strict(F.col("body")), "$.k")})
+    out = jt.with_texts(df, ["i"], {"k": jt.get_field(jt.parse_lenient(F.col("body")), "$.k")})
     for r in out.collect():
         assert r.k == bf.text({"k": values[r.i]}, "k"), bodies[r.i]
 
