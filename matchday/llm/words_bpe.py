@@ -71,7 +71,8 @@ class WordBpe:
         letters = word.rstrip(MARKS)
         marks = word[len(letters) :]
         if self.normalize:
-            letters = letters.lower() if letters.isascii() else self.normalize(letters)
+            # up to U+00FF the normaliser does no more than lower-casing
+            letters = letters.lower() if letters.isascii() or max(letters) <= "\xff" else self.normalize(letters)
         if letters.isalpha():
             return self.words[letters] + self.marks[marks]
         if any(s in word for s in self.special):
