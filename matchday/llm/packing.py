@@ -12,34 +12,61 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchday.llm.storage import kept, written
-from matchday.llm.words_bpe import WordBpe, WordCache
+from matchday.llm.words_bpe import WordBpe
 
 REGION, ISLANDS, EPOCHS = 8192, 2, 2
 POPULATION, GENERATIONS = 3, 4
-#: Python also splits words at these four, the tokenizer doesn't.
-SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Bytes of text that are encoded at once, unless a single text has more.
+BLOCK = 1 << 23
+#: Arrow and Python also split words at these four, the tokenizer doesn't.
+SEPARATORS = "[\x1c-\x1f]"
 OTHER_BLANKS = re.compile("[^\\S\x1c-\x1f]+")
 
 
 class WordEncoder:
     """Token ids of texts, word by word, for tokenizers that drop white space.
 
-    A bounded cache holds the ids of words as bytes of little-endian 32-bit numbers.
+    Arrow splits a block of texts and numbers its distinct words, so Python looks up each of
+    them once a block.
     """
 
     def __init__(self, tokenizer_json: str):
-        self.cache = WordCache(WordBpe(tokenizer_json).ids)
-
-    def encode(self, text: str) -> bytes:
-        words = OTHER_BLANKS.split(text) if SEPARATORS.search(text) else text.split()
-        return b"".join(map(self.cache.__getitem__, words))
+        self.ids = WordBpe(tokenizer_json).ids
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        ends, first = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64), 0
+        while first < len(texts):
+            done = ends[first - 1] if first else 0
+            last = max(int(np.searchsorted(ends, done + BLOCK, "right")), first + 1)
+            yield from self._block(texts.slice(first, last - first))
+            first = last
+
+    def _block(self, texts: pa.Array) -> Iterator[bytes]:
+        if pc.any(pc.match_substring_regex(texts, SEPARATORS)).as_py():
+            words = pa.array([OTHER_BLANKS.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+        else:
+            words = pc.utf8_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        ids = list(map(self.ids, coded.dictionary.to_numpy(zero_copy_only=False)))
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        start, word = np.cumsum(size) - size, coded.indices.to_numpy()
+        ends = np.cumsum(size[word])
+        # where the ids of the text's words, one after the other, lie among those of the distinct words
+        at = np.repeat(start[word] - ends + size[word], size[word])
+        at += np.arange(len(at))
+        tokens = np.frombuffer(b"".join(ids), "<u4")[at]
+        edges = np.concatenate([[0], ends])[np.cumsum([0, *pc.list_value_length(words).to_pylist()])]
+        for a, b in pairwise(edges.tolist()):
+            yield tokens[a:b].tobytes()
 
 
 def pieces_of(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
@@ -54,8 +81,8 @@ def pieces_of(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
         encoder = kept(key, lambda: WordEncoder(shared.value))
         for batch in batches:
             out = []
-            for text in batch.to_pylist():
-                ids = encoder.encode(text or "") + bytes(4)
+            for ids in encoder.encode(batch):
+                ids += bytes(4)
                 parts = [ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)]
                 out.append([{"start": i * capacity, "length": len(p) // 4, "ids_crc32": zlib.crc32(p)} for i, p in enumerate(parts)])
             yield pa.array(out, kind)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import sys
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from typing import Any
 
 #: How byte-level tokenizers write bytes as characters: printable ones as themselves, the
@@ -17,7 +17,7 @@ MARKS = "!\"#$%&()*+,-./:;=?@[]^_`{|}~"
 AS_TEXT = {b: chr(b) if b in PRINTABLE else chr(256 + OTHERS.index(b)) for b in range(256)}
 
 
-def packed(ids: Iterable[int]) -> bytes:
+def packed(ids: list[int]) -> bytes:
     numbers = array("I", ids)
     if sys.byteorder == "big":
         numbers.byteswap()
@@ -63,8 +63,9 @@ class WordBpe:
         self.split, self.merge = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
         self.special = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
         self.before = AS_TEXT[32] if space else ""
-        self.words = WordCache(self._letters)
-        self.marks = WordCache(lambda marks: packed(t.id for t in self.merge(marks)) if marks else b"", 10_000)
+        self.words = WordCache(self._letters, 600_000)
+        self.marks = WordCache(lambda marks: packed([t.id for t in self.merge(marks)]) if marks else b"", 10_000)
+        self.others = WordCache(self._pieces, 100_000)
 
     def ids(self, word: str) -> bytes:
         """Little-endian 32-bit ids; as bytes they cost the garbage collector nothing."""
@@ -75,11 +76,14 @@ class WordBpe:
             letters = letters.lower() if letters.isascii() or max(letters) <= "\xff" else self.normalize(letters)
         if letters.isalpha():
             return self.words[letters] + self.marks[marks]
+        return self.others[word]
+
+    def _pieces(self, word: str) -> bytes:
         if any(s in word for s in self.special):
             return packed(self.tokenizer.encode(self.space + word, add_special_tokens=False).ids)
         word = self.normalize(word) if self.normalize else word
-        return packed(t.id for piece, _ in self.split(self.space + word) for t in self.merge(piece))
+        return packed([t.id for piece, _ in self.split(self.space + word) for t in self.merge(piece)])
 
     def _letters(self, word: str) -> bytes:
         plain = word if word.isascii() else word.encode().decode("latin-1").translate(AS_TEXT)
-        return packed(t.id for t in self.merge(self.before + plain))
+        return packed([t.id for t in self.merge(self.before + plain)])
