@@ -26,7 +26,7 @@ from matchday.llm.words_bpe import WordBpe
 REGION, ISLANDS, EPOCHS = 8192, 2, 2
 POPULATION, GENERATIONS = 3, 4
 #: Bytes of text that are encoded at once, unless a single text has more.
-BLOCK = 1 << 23
+BLOCK = 1 << 22
 #: Arrow and Python also split words at these four, the tokenizer doesn't.
 SEPARATORS = "[\x1c-\x1f]"
 OTHER_BLANKS = re.compile("[^\\S\x1c-\x1f]+")
@@ -47,10 +47,13 @@ class WordEncoder:
         while first < len(texts):
             done = ends[first - 1] if first else 0
             last = max(int(np.searchsorted(ends, done + BLOCK, "right")), first + 1)
-            yield from self._block(texts.slice(first, last - first))
+            tokens, edges = self._block(texts.slice(first, last - first))
+            for a, b in pairwise(edges.tolist()):
+                yield tokens[a:b].tobytes()
             first = last
 
-    def _block(self, texts: pa.Array) -> Iterator[bytes]:
+    def _block(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and where each text's begin and end."""
         if pc.any(pc.match_substring_regex(texts, SEPARATORS)).as_py():
             words = pa.array([OTHER_BLANKS.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
         else:
@@ -63,10 +66,8 @@ class WordEncoder:
         # where the ids of the text's words, one after the other, lie among those of the distinct words
         at = np.repeat(start[word] - ends + size[word], size[word])
         at += np.arange(len(at))
-        tokens = np.frombuffer(b"".join(ids), "<u4")[at]
         edges = np.concatenate([[0], ends])[np.cumsum([0, *pc.list_value_length(words).to_pylist()])]
-        for a, b in pairwise(edges.tolist()):
-            yield tokens[a:b].tobytes()
+        return np.frombuffer(b"".join(ids), "<u4")[at], edges
 
 
 def pieces_of(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:

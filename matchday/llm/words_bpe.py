@@ -63,9 +63,9 @@ class WordBpe:
         self.split, self.merge = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
         self.special = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
         self.before = AS_TEXT[32] if space else ""
-        self.words = WordCache(self._letters, 600_000)
+        self.words = WordCache(self._letters)
         self.marks = WordCache(lambda marks: packed([t.id for t in self.merge(marks)]) if marks else b"", 10_000)
-        self.others = WordCache(self._pieces, 100_000)
+        self.others = WordCache(self._pieces, 50_000)
 
     def ids(self, word: str) -> bytes:
         """Little-endian 32-bit ids; as bytes they cost the garbage collector nothing."""
