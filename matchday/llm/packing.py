@@ -87,6 +87,8 @@ def pieces_of(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
                 parts = [ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity)]
                 out.append([{"start": i * capacity, "length": len(p) // 4, "ids_crc32": zlib.crc32(p)} for i, p in enumerate(parts)])
             yield pa.array(out, kind)
+            del batch, out
+            pa.default_memory_pool().release_unused()  # executors have little memory beside the JVM
 
     cuts = docs.select("doc_id", cut(F.coalesce(F.col("text"), F.lit(""))).alias("cuts"))
     return cuts.select("doc_id", F.posexplode("cuts").alias("piece", "cut")).select("doc_id", "piece", "cut.*")

@@ -69,6 +69,9 @@ class WordBpe:
 
     def ids(self, word: str) -> bytes:
         """Little-endian 32-bit ids; as bytes they cost the garbage collector nothing."""
+        known = self.words.get(word)
+        if known:
+            return known
         letters = word.rstrip(MARKS)
         marks = word[len(letters) :]
         if self.normalize:
