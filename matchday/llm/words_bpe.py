@@ -69,11 +69,11 @@ class WordBpe:
 
     def ids(self, word: str) -> bytes:
         """Little-endian 32-bit ids; as bytes they cost the garbage collector nothing."""
-        known = self.words.get(word)
-        if known:
-            return known
         letters = word.rstrip(MARKS)
         marks = word[len(letters) :]
+        known = self.words.get(letters)
+        if known:
+            return known + self.marks[marks] if marks else known
         if self.normalize:
             # up to U+00FF the normaliser does no more than lower-casing
             letters = letters.lower() if letters.isascii() or max(letters) <= "\xff" else self.normalize(letters)
