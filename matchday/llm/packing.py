@@ -26,7 +26,7 @@ from matchday.llm.words_bpe import WordBpe
 REGION, ISLANDS, EPOCHS = 8192, 2, 2
 POPULATION, GENERATIONS = 3, 4
 #: Bytes of text that are encoded at once, unless a single text has more.
-BLOCK = 6 << 20
+BLOCK = 4 << 20
 #: Arrow and Python also split words at these four, the tokenizer doesn't.
 SEPARATORS = "[\x1c-\x1f]"
 OTHER_BLANKS = re.compile("[^\\S\x1c-\x1f]+")
