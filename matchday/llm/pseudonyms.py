@@ -15,15 +15,24 @@ ROUNDS = 6
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 #: What may be personal data, by kind. A value is of the first kind that matches all of it.
 PATTERNS = {
-    "credential": r"""(?i:\b(?:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}["']?[^\s"']{8,200})|\bAKIA[0-9A-Z]{16}\b""",
+    "credential": r"""(?i:\b(?:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}["']?[^\s"']{8,}+)|\bAKIA[0-9A-Z]{16}\b""",
     "email": r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,8}\.[A-Za-z]{2,24}",
     "address": rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)",
     "date": r"(?<![\d-])\d{4}-\d\d-\d\d(?![\d-])|(?<![\d./])\d\d([./])\d\d\1\d{4}(?![\d/])",
     "identity": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
+    "card": r"\d(?:[ -]?\d){12,}",
 }
-PATTERN = "|".join(p.replace(r"([./])", r"(?<mark>[./])").replace(r"\1", r"\k<mark>") for p in PATTERNS.values())
+#: All kinds but cards, which a pattern can't tell from other numbers: see ``card_pattern``.
+PATTERN = "|".join(p.replace(r"([./])", r"(?<mark>[./])").replace(r"\1", r"\k<mark>") for kind, p in PATTERNS.items() if kind != "card")
+#: The usual groups of a card's digits, at any place in a row of numbers. A first group like 1999 or 2025 is a year.
+CARD_FORMS = (
+    r"(?<!\d)(?=((?![01]|20)\d{4}(?:[ -]\d{4}){3}[ -]\d{3})(?!\d))",
+    r"(?<!\d)(?=((?![01]|20)\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d{4}|\d{6}[ -]\d{4,5}))(?!\d))",
+    r"(?<![\d-])(?=(\d{13,19})(?![\d-]))",
+)
+#: Other groups, as far as they go.
+ANY_CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
 #: The Gregorian calendar repeats after 146,097 days, which is 189 times 773.
 FIRST_DAY, DAYS = "1800-01-01", (189, 773)
 
@@ -85,6 +94,30 @@ def _refill(value: Column, digits: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(c.between("0", "9"), F.substring(digits, nth(i), F.lit(1))).otherwise(c)), "")
 
 
+def _one_of(cards: Column) -> Column:
+    """A pattern of these numbers. Where some overlap, it takes all of them as one, so that no rest stays."""
+    any_of = F.concat(F.lit("(?:"), F.array_join(cards, "|"), F.lit(r")(?!\d)"))
+    return F.concat(F.lit(r"(?<!\d)(?:(?="), any_of, F.lit(r")(?:\d+[ -]){1,3}(?="), any_of, F.lit("))*+"), any_of)
+
+
+def card_pattern(text: Column) -> Column:
+    """A pattern of the numbers in ``text`` that pass Luhn's check; null if there are none.
+
+    A card number may stand beside other numbers, so each usual grouping is tried from each
+    number on. Only what these leave over is searched for other groupings.
+    """
+    passing = lambda found: F.array_sort(F.array_distinct(F.filter(found, lambda v: luhn_sum(_digits(v)) % 10 == 0)), lambda a, b: F.length(b) - F.length(a))
+    usual = passing(F.concat(*[F.regexp_extract_all(text, F.lit(form), F.lit(1)) for form in CARD_FORMS]))
+
+    def with_others(usual: Column) -> Column:
+        rest = F.when(F.size(usual) > 0, F.regexp_replace(text, _one_of(usual), F.lit("#"))).otherwise(text)
+        return F.concat(usual, passing(F.regexp_extract_all(rest, F.lit(ANY_CARD), F.lit(0))))
+
+    cards = F.transform(F.array(usual), with_others)
+    pattern = F.get(F.transform(cards, lambda c: F.when(F.size(c) > 0, _one_of(c))), F.lit(0))
+    return F.when(text.rlike(r"\d(?:[ -]?\d){12}"), pattern)
+
+
 def _card(value: Column, key: str) -> Column:
     digits = _digits(value)
     head = permute_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key)
@@ -126,7 +159,7 @@ def _after(value: Column, prefix: str, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """``kind`` and ``new`` of a value that PATTERN found; ``kind`` is null if it isn't valid."""
+    """``kind`` and ``new`` of a value that PATTERN or ``card_pattern`` found; ``kind`` is null if it isn't valid."""
     at = F.instr(value, "@")
     domain = F.regexp_extract(value, r"@(.*)\.", 1)
     new = {
@@ -138,7 +171,7 @@ def pseudonym(value: Column, key: str) -> Column:
         "phone": _phone(value, key),
         "card": _card(value, key),
     }
-    valid = {"card": luhn_sum(_digits(value)) % 10 == 0, "date": _day(value).isNotNull()}
+    valid = {"date": _day(value).isNotNull()}
     found = F.struct(F.lit(None).cast("string").alias("kind"), value.alias("new"))
     for kind, pattern in reversed(PATTERNS.items()):
         is_kind = value.rlike(f"^(?:{pattern})$")
@@ -165,9 +198,10 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     some = text.rlike("[0-9@=:]")  # every kind has one of these
-    found = F.when(some, F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))).otherwise(F.array().cast("array<string>"))
-    rows = docs.withColumn("_found", F.transform(found, lambda v: pseudonym(v, key)))
-    gaps = F.split("text", PATTERN, -1)
+    pattern = F.col("_pattern")
+    found = F.when(some, F.regexp_extract_all(text, pattern, F.lit(0))).otherwise(F.array().cast("array<string>"))
+    rows = docs.withColumn("_pattern", F.concat_ws("|", F.lit(PATTERN), card_pattern(text))).withColumn("_found", F.transform(found, lambda v: pseudonym(v, key)))
+    gaps = F.split("text", pattern, -1)
     new_text = F.array_join(F.transform(gaps, lambda g, i: F.concat(g, F.coalesce(F.get(F.col("_found.new"), i), F.lit("")))), "")
     kinds = F.filter(F.col("_found.kind"), lambda k: k.isNotNull())
     columns = [c for c in docs.columns if c not in ("text", "n_values", "kinds")]

@@ -123,6 +123,23 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert (new[4].text, new[5].text, new[6].text) == ("version 4.0. of 1999", None, "")
 
 
+def test_no_personal_data_stays_beside_other_numbers(spark):
+    # all values are made up for this test
+    card, token = "4111 1111 1111 1111", "token=" + "aB3x" * 150
+    texts = [
+        f"{card} 12/25", f"{card} 10.20.30.40", f"12/2025 {card} 123", f"12/25 {card}", f"8123 {card}", f"{card} {card}",
+        "4111111111111111 123", "3782 822463 10005 12/25", "41111111 11111111", f"{token} end", "1990 1991 1992 1993 1994 1995",
+    ]
+    rows = pseudonyms.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), "key").orderBy("doc_id").collect()
+    new = [r.text for r in rows]
+    assert [len(t) for i, t in enumerate(new) if i != 1] == [len(t) for i, t in enumerate(texts) if i != 1]
+    assert not any(part in t for t in new[:9] for part in ("1111", "10.20.30.40", "822463"))
+    assert new[0].endswith(" 12/25") and new[0][:19] == new[1][:19] == new[5][:19] == new[5][20:]
+    assert rows[1].kinds == ["address", "card"] and rows[5].n_values == 2
+    assert "aB3x" * 3 not in new[9] and new[9].endswith(" end")
+    assert new[10] == texts[10]
+
+
 def test_number_permutation_is_one_to_one(spark):
     moved = spark.range(12 * 17).select(pseudonyms.permute_number(F.col("id"), (12, 17), "key").alias("n")).collect()
     assert sorted(r.n for r in moved) == list(range(12 * 17))
