@@ -16,8 +16,14 @@ from matchday.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any text in a language."""
-    found = language_id.identify(docs, language_id.train(docs.where(~held_out())))
+    """Drop documents without text in a language that the labels know.
+
+    Without any labels no language can be told, so all documents with letters stay.
+    """
+    model = language_id.train(docs.where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify(docs, model)
     return found.where("lang_pred != 'und'").select(*docs.columns)
 
 

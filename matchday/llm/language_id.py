@@ -60,17 +60,28 @@ class LanguageModel:
         shares = (counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True) if len(languages) else counts
         sides = [[shares[self.codes[:, bit] == side].mean(axis=0) for bit in range(self.codes.shape[1])] for side in (1, -1)]
         self.weights = (np.log(np.array(sides[0])) - np.log(np.array(sides[1]))).T.astype(np.float32).copy() if sides[0] else np.zeros((GRAMS, 0), np.float32)
-        self.weights[trigrams(b"   ")[1]] = 0
+        self.blank = trigrams(b"   ")[1]
+        self.weights[self.blank] = 0
+        self.seen = counts.any(axis=0)
 
     def predict(self, text: bytes) -> tuple[str, float, bool]:
-        """Language, score from 0 to 1, and whether a second language comes close."""
-        if len(self.languages) < 2:
-            return (self.languages or ["und"])[0], float(len(self.languages)), not self.languages
-        total, grams = np.zeros(self.weights.shape[1]), 0
+        """Language, score from 0 to 1, and whether a second language comes close.
+
+        A text is ``und`` if the classifiers know less than a quarter of its trigrams, as
+        with a script that no label has: what they say of it is chance.
+        """
+        total, grams, letters, seen = np.zeros(self.weights.shape[1]), 0, 0, 0
         for block in blocks(text):
             codes = trigrams(block)
             total += self.weights[codes].sum(axis=0)
             grams += len(codes)
+            own = codes[codes != self.blank]
+            letters += len(own)
+            seen += int(np.count_nonzero(self.seen[own]))
+        if not self.languages or 4 * seen < letters:
+            return "und", 0.0, True
+        if len(self.languages) == 1:
+            return self.languages[0], 1.0, False
         margins = total / np.sqrt(max(grams, 1))
         losses = np.logaddexp(0, -self.codes * margins).sum(axis=1)
         order = np.argsort(losses, kind="stable")
@@ -108,7 +119,7 @@ def train(labelled: DataFrame) -> LanguageModel:
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``ambiguous`` from the whole text.
 
-    Texts that are null or have no letter get ``und`` and score 0. Columns of ``docs`` with
+    Texts that are null, have no letter or resemble no language get ``und`` and score 0. Columns of ``docs`` with
     these names are replaced; repeated rows get equal results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

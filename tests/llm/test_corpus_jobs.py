@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from matchday.llm import decontamination, exact_dedup, jaccard_join, language_id, packing, pseudonyms, quality, repeated_text, sharding, token_counts
 
 SCHEMA = "doc_id long, text string, lang string, score string, items string"
@@ -197,6 +198,13 @@ def test_languages_of_held_out_texts(spark, empty):
     assert language_id.identify(table.limit(3), language_id.train(empty)).count() == 3
 
 
+def test_only_texts_in_no_known_language_are_dropped(spark):
+    texts = ["some words of a text", "more words of this text", "текст на другом языке", "12 !?", None, "a text of some words"] * 4
+    stays = lambda lang: {r.doc_id % 6 for r in corpus_pipeline.known_language(spark, spark.createDataFrame([(i, t, lang if i % 6 != 2 else None) for i, t in enumerate(texts)], "doc_id int, text string, lang string"), "").collect()}
+    assert stays(None) == {0, 1, 2, 5}
+    assert stays("en") == {0, 1, 5}
+
+
 def test_quality_of_held_out_texts():
     rng = random.Random(6)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 9)))
