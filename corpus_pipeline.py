@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchday.llm import decontamination, exact_dedup, jaccard_join, language_id, packing
 from matchday.llm.queries import tokenizer
-from matchday.llm.storage import held_out, matching, written
+from matchday.llm.storage import held_out, matching, without_repeated_rows, written
 from matchday.sources.tables import read_table
 
 
@@ -28,7 +28,8 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
+    """Keep one document of each group of equal texts, and one row of each document."""
+    docs = without_repeated_rows(docs)
     return matching(docs, exact_dedup.group_equal_texts(docs).where("not kept"), "left_anti")
 
 

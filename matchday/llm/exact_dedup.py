@@ -26,12 +26,15 @@ def without_blanks(text):
 
 
 def recipes(docs: DataFrame) -> DataFrame:
-    """``doc_id, chars, text_sha256`` and the identifiers and digests of a text's chunks."""
+    """``doc_id, row, chars, text_sha256`` and the identifiers and digests of a text's chunks.
+
+    ``row`` tells equal rows apart once the result is written.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
-    cut = docs.select("doc_id", F.char_length(text).alias("chars"), without_blanks(text).alias("bare"))
-    cut = cut.select("doc_id", "chars", F.sha2(F.col("bare").cast("binary"), 256).alias("text_sha256"), F.regexp_extract_all("bare", F.lit(CHUNK), F.lit(0)).alias("chunks"))
+    cut = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.char_length(text).alias("chars"), without_blanks(text).alias("bare"))
+    cut = cut.select("doc_id", "row", "chars", F.sha2(F.col("bare").cast("binary"), 256).alias("text_sha256"), F.regexp_extract_all("bare", F.lit(CHUNK), F.lit(0)).alias("chunks"))
     return cut.select(
-        "doc_id", "chars", "text_sha256",
+        "doc_id", "row", "chars", "text_sha256",
         F.transform("chunks", lambda c: F.xxhash64(c)).alias("ids"),
         F.transform("chunks", lambda c: F.unhex(F.sha2(c.cast("binary"), 256))).alias("digests"),
     )
@@ -47,20 +50,20 @@ def verified(rows: DataFrame) -> DataFrame:
     clashes = chunks.select("ids", "digests").distinct().groupBy("ids").count().where("count > 1").select("ids")
     unclear = chunks.join(clashes, "ids", "left_semi").select("doc_id").distinct().withColumn("unclear", F.lit(True))
     recipe = F.when(F.col("unclear"), F.col("digests")).otherwise(F.transform("ids", lambda i: F.unhex(F.hex(i))))
-    return rows.join(unclear, "doc_id", "left").select("doc_id", "chars", "text_sha256", recipe.alias("recipe"))
+    return rows.join(unclear, "doc_id", "left").select("doc_id", "row", "chars", "text_sha256", recipe.alias("recipe"))
 
 
 def group_equal_texts(docs: DataFrame) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256``, a row for every document.
 
     Texts are equal if they agree after ASCII white space is deleted. The longest original
-    stays, and among these the smallest ``doc_id``. Null texts are empty texts, which are all
+    stays, and among these the smallest ``doc_id``; of repeated rows, one stays. Null texts are empty texts, which are all
     equal. ``text_sha256`` is the digest of the text without white space.
     """
     rows = written(verified(written(recipes(docs), "recipes")), "verified-recipes")
-    best = F.min(F.struct((-F.col("chars")).alias("shorter"), "doc_id")).alias("best")
+    best = F.min(F.struct((-F.col("chars")).alias("shorter"), "doc_id", "row")).alias("best")
     groups = written(rows.groupBy("recipe").agg(best, F.count("*").alias("group_size")), "text-groups")
     return rows.join(groups, "recipe").select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
-        F.col("doc_id").eqNullSafe(F.col("best.doc_id")).alias("kept"), "text_sha256",
+        (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256",
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.llm import decontamination, exact_dedup, jaccard_join, language_id, packing, pseudonyms, quality, repeated_text, sharding, token_counts
-from matchday.llm.storage import held_out, shared_path
+from matchday.llm.storage import held_out, shared_path, without_repeated_rows
 from matchday.sources.tables import read_table
 
 
@@ -82,8 +82,11 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of every document without passages of 400 bytes that occur elsewhere."""
-    docs = read_table(spark, tables_dir, "documents")
+    """What is left of every document without passages of 400 bytes that occur elsewhere.
+
+    A row that is there twice is one document, not a repeated passage.
+    """
+    docs = without_repeated_rows(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     lost = repeated_text.remove_repeats(docs).select(
         "doc_id", F.reduce("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),

@@ -41,6 +41,17 @@ def matching(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFra
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with one of each group of equal rows, as a load that ran twice leaves them.
+
+    Only rows whose ``doc_id`` comes back are shuffled.
+    """
+    again = written(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if again.isEmpty():
+        return docs
+    return matching(docs, again, "left_anti").unionByName(written(matching(docs, again).distinct(), "repeated-rows"))
+
+
 def held_out(doc_id: str = "doc_id"):
     """True for the quarter of the documents that no model may learn from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2

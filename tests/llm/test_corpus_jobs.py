@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from matchday.llm import decontamination, exact_dedup, jaccard_join, language_id, packing, pseudonyms, quality, repeated_text, sharding, token_counts
+from matchday.llm import decontamination, exact_dedup, jaccard_join, language_id, packing, pseudonyms, quality, queries, repeated_text, sharding, token_counts
 
 SCHEMA = "doc_id long, text string, lang string, score string, items string"
 
@@ -98,8 +98,20 @@ def test_equal_texts_form_groups(docs, empty, texts):
     assert exact_dedup.group_equal_texts(empty).collect() == []
 
 
+def test_one_of_repeated_rows_stays(spark, scratch_dir):
+    passage = " ".join(str(n) for n in range(200))
+    rows = [(1, "one"), (2, "two"), (1, "one"), (3, "o ne"), (4, f"a {passage}"), (4, f"a {passage}"), (5, f"b {passage}"), (6, passage[::-1]), (6, passage[::-1])]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    assert sorted(r.doc_id for r in exact_dedup.group_equal_texts(docs).where("kept").collect()) == [2, 3, 4, 5, 6]
+    assert sorted(r.doc_id for r in corpus_pipeline.distinct_texts(spark, docs, "").collect()) == [2, 3, 4, 5, 6]
+    assert exact_dedup.group_equal_texts(docs.where("text = 'one'")).where("kept").count() == 1
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    lost = sorted((r.doc_id, r.n_removed) for r in queries.repeated_passages(spark, scratch_dir).collect())
+    assert lost == [(1, 0), (2, 0), (3, 0), (4, len(passage) + 1), (5, len(passage) + 1), (6, 0)]
+
+
 def test_chunk_identifiers_that_clash_are_told_apart(spark):
-    rows = spark.createDataFrame([(1, 1, "a", [7], [b"x"]), (2, 1, "b", [7], [b"y"]), (3, 1, "a", [7], [b"x"])], "doc_id int, chars int, text_sha256 string, ids array<long>, digests array<binary>")
+    rows = spark.createDataFrame([(1, 1, 1, "a", [7], [b"x"]), (2, 2, 1, "b", [7], [b"y"]), (3, 3, 1, "a", [7], [b"x"])], "doc_id int, row long, chars int, text_sha256 string, ids array<long>, digests array<binary>")
     recipe = {r.doc_id: r.recipe for r in exact_dedup.verified(rows).collect()}
     assert recipe[1] == recipe[3] != recipe[2]
 
