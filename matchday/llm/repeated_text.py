@@ -3,7 +3,8 @@
 Content-defined phrases play the part of a parse: each string of the sought length belongs
 to the smallest hash of the short strings in it, so equal strings meet under one key
 wherever they stand. Keys seen once are dropped while rows are still narrow. Only phrases
-whose key comes back are sorted against each other.
+whose key comes back are sorted against each other. A key with many phrases, such as that of
+a licence text, is dealt out in parts, which exchange only hashes and their counts.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ VALUES = np.random.default_rng(5).integers(0, 2**63, 256, np.uint64) * np.uint64
 BLOCK = 1 << 20
 #: Bytes of phrases that one comparison sorts at once, unless a single key has more.
 COMPARED = 1 << 24
+#: Bytes of a key's phrases from which on they are dealt out in parts of about this size.
+PART = 1 << 18
 
 
 def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -90,6 +93,33 @@ def repeated_starts(contexts: list[bytes], length: int) -> list[np.ndarray]:
     return np.split(counts[inverse] > 1, np.cumsum([len(h) for h in hashes])[:-1])
 
 
+def tallied(part: pa.Table, length: int) -> pa.Table:
+    """How often each string starts in one part of a key's phrases."""
+    key, number = part["key"][0].as_py(), part["part"][0].as_py()
+    hashes = np.concatenate([string_hashes(np.frombuffer(c, np.uint8), length) for c in part["context"].to_pylist()])
+    strings, counts = np.unique(hashes, return_counts=True)
+    return pa.table({"key": pa.array(np.full(len(strings), key), pa.int64()), "part": pa.array(np.full(len(strings), number), pa.int64()), "string": pa.array(strings.view(np.int64)), "n": pa.array(counts, pa.int64())})
+
+
+def spans_in_part(part: pa.Table, elsewhere: pa.Table, length: int) -> pa.Table:
+    """The repeated ranges of one part, given its strings that occur in other parts."""
+    found = []
+    contexts, known = part["context"].to_pylist(), elsewhere["string"].to_numpy().view(np.uint64)
+    for doc, start, context, within in zip(part["doc_id"].to_pylist(), part["start"].to_pylist(), contexts, repeated_starts(contexts, length)):
+        marked = within | np.isin(string_hashes(np.frombuffer(context, np.uint8), length), known)
+        found += [(doc, start + a, start + b - 1 + length) for a, b in zip(*runs(marked))]
+    return pa.table({name: pa.array([f[i] for f in found], pa.int64()) for i, name in enumerate(("doc_id", "start", "end"))})
+
+
+def spans_of_common_keys(cut: DataFrame, length: int) -> DataFrame:
+    """``doc_id, start, end`` of what is repeated in ``cut(doc_id, key, part, start, context)``."""
+    counts = written(cut.groupBy("key", "part").applyInArrow(lambda part: tallied(part, length), "key long, part long, string long, n long"), "string-counts")
+    repeated = counts.groupBy("string").agg(F.sum("n").alias("n")).where("n > 1").select("string")
+    elsewhere = counts.where("n = 1").join(repeated, "string", "left_semi").select("key", "part", "string")
+    both = cut.groupBy("key", "part").cogroup(elsewhere.groupBy("key", "part"))
+    return both.applyInArrow(lambda part, elsewhere: spans_in_part(part, elsewhere, length), "doc_id long, start long, end long")
+
+
 def runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(np.concatenate([[0], marked, [0]]).astype(np.int8)))
     return edges[::2], edges[1::2]
@@ -116,12 +146,13 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([pa.array(c.astype(bool) if i == 3 else c) for i, c in enumerate(columns)], fields=list(phrase)))
 
     parsed = written(docs.select("doc_id", F.explode(parse("text")).alias("p")).select("doc_id", "p.*"), "phrases")
-    recurring = parsed.groupBy("key").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("key")
-    own = parsed.join(recurring, "key", "left_semi").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "key"))).alias("phrases"))
+    recurring = parsed.groupBy("key").agg(F.count("*").alias("n"), F.max("again").alias("again"), F.sum(F.col("end") - F.col("start") + length).alias("size"))
+    recurring = recurring.where("n > 1 or again").select("key", F.ceil(F.col("size") / PART).alias("parts"))
+    own = parsed.join(recurring, "key").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "key", "parts"))).alias("phrases"))
     own = written(own, "recurring-phrases")
     texts = written(matching(docs, own).join(own, "doc_id"), "texts-with-repeats")
     cut = texts.select("doc_id", F.explode("phrases").alias("p"), "text").select(
-        "doc_id", "p.key", "p.start", F.substring("text", (F.col("p.start") + 1).cast("int"), (F.col("p.end") - F.col("p.start") + length - 1).cast("int")).alias("context")
+        "doc_id", "p.key", "p.parts", "p.start", F.substring("text", (F.col("p.start") + 1).cast("int"), (F.col("p.end") - F.col("p.start") + length - 1).cast("int")).alias("context")
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +174,11 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         if doc:
             yield found(len(doc))
 
-    spans = cut.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc_id long, start long, end long")
+    part = F.pmod(F.xxhash64("doc_id", "start"), "parts").alias("part")
+    common = written(cut.where("parts > 1").select("doc_id", "key", part, "start", "context"), "common-phrases")
+    spans = cut.where("parts = 1").select("doc_id", "key", "start", "context").repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc_id long, start long, end long")
+    if not common.isEmpty():
+        spans = spans.unionByName(spans_of_common_keys(common, length))
     spans = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("found"))
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 

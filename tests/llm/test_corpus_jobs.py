@@ -282,3 +282,18 @@ def test_repeated_bytes_go(docs, empty, texts):
         kept = bytes(c for c, g in zip(b, np.cumsum(gone)) if not g)
         assert found.get(i, b) == kept
     assert repeated_text.remove_repeats(empty).collect() == []
+
+
+def test_phrases_of_a_common_key_are_dealt_out(spark, docs, monkeypatch):
+    kept = lambda: {r.doc_id: (r.spans, bytes(r.kept)) for r in repeated_text.remove_repeats(docs, 50).collect()}
+    whole, sizes, tally = kept(), spark.sparkContext.accumulator(0), repeated_text.spans_of_common_keys
+
+    def watched(cut, length):
+        parts = cut.groupBy("key", "part").agg(F.count("*").alias("n"), F.sum(F.octet_length("context")).alias("size"))
+        sizes.add(parts.where("n > 1").agg(F.max("size")).first()[0] or 1)
+        return tally(cut, length)
+
+    monkeypatch.setattr(repeated_text, "PART", 300)
+    monkeypatch.setattr(repeated_text, "spans_of_common_keys", watched)
+    assert kept() == whole
+    assert 0 < sizes.value < 3000
