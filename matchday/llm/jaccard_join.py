@@ -4,12 +4,14 @@ Two sets as similar as asked share one of their first shingles in any common ord
 documents meet in tiles: one tile for each such shingle, rare shingles first, walked in
 order of set size. In a tile, the bit counts of hashed bitmaps bound an overlap from
 above; what passes is settled by intersecting sorted arrays. Pairs that are connected
-already need no comparison, which keeps large groups of copies linear.
+already need no comparison, which keeps large groups of copies linear. Crowded tiles are
+dealt out in blocks by cluster and size, and each task compares one pair of blocks.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +33,8 @@ VALUES = np.random.default_rng(11).integers(0, 2**63, 256, np.uint64) * np.uint6
 VALUES[65:91] = VALUES[97:123]
 BASE = 0x9E3779B97F4A7C15
 BLOCK = 1 << 18
+#: Documents of a tile from which on it is dealt out in blocks of about this many.
+CROWD = 512
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -133,19 +137,49 @@ def shared_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield last
 
 
+def block_pairs(rows: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+    """``tile, x, y, block, doc_id``: the documents of each pair of blocks that may hold a new link.
+
+    ``rows(tile, doc_id, n_shingles, cluster)`` are those of the tiles ``crowded(tile, n)``. A
+    large cluster has blocks of its own, which are never compared with each other.
+    """
+    large = written(rows.groupBy("tile", "cluster").agg(F.count("*").alias("own")).where(F.col("own") > CROWD), "large-clusters")
+    others = crowded.join(large.groupBy("tile").agg(F.sum("own").alias("taken")), "tile", "left")
+    others = others.select("tile", F.ceil((F.col("n") - F.coalesce("taken", F.lit(0)) + 1) / CROWD).alias("parts"))
+    # neither table has more than one row for each CROWD rows of the tiles
+    rows = rows.join(F.broadcast(others), "tile").join(F.broadcast(large), ["tile", "cluster"], "left")
+    band = F.floor(F.log(F.col("n_shingles").cast("double")) / math.log(100 / percent)) if percent < 100 else F.col("n_shingles")
+    own = F.xxhash64(F.lit(1), "cluster", band, F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("own") / CROWD)))
+    mixed = F.xxhash64(F.lit(0), band, F.pmod(F.xxhash64("cluster"), "parts"))
+    rows = written(rows.select("tile", "doc_id", "n_shingles", "cluster", F.when(F.col("own").isNotNull(), own).otherwise(mixed).alias("block")), "blocks")
+    facts = {"low": F.min("n_shingles"), "high": F.max("n_shingles"), "first": F.min("cluster"), "last": F.max("cluster")}
+    blocks = written(rows.groupBy("tile", "block").agg(*[f.alias(name) for name, f in facts.items()]), "block-facts")
+    x, y = (blocks.select("tile", F.col("block").alias(e), *[F.col(name).alias(f"{e}_{name}") for name in facts]) for e in "xy")
+    near = (F.col("x_low") * percent <= F.col("y_high") * 100) & (F.col("y_low") * percent <= F.col("x_high") * 100)
+    mix = F.least("x_first", "y_first") != F.greatest("x_last", "y_last")
+    pairs = x.join(y, "tile").where((F.col("x") <= F.col("y")) & near & mix)
+    ends = pairs.select("tile", "x", "y", F.explode(F.array_distinct(F.array("x", "y"))).alias("block"))
+    return rows.join(ends, ["tile", "block"]).select("tile", "x", "y", "block", "doc_id")
+
+
 def unlinked_pairs(percent: int):
-    """Pairs in each tile that no link connects yet and whose bitmaps allow the similarity."""
+    """Pairs in each tile, or across two of its blocks, that no link connects yet and whose bitmaps allow the similarity."""
 
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("n_shingles")
-        doc, size, cluster = (tile[c].to_numpy() for c in ("doc_id", "n_shingles", "cluster"))
+        doc, size, cluster, block = (tile[c].to_numpy() for c in ("doc_id", "n_shingles", "cluster", "block"))
+        across = key[1] != key[2]
         bits = np.frombuffer(b"".join(tile["bits"].to_pylist()), np.uint64).reshape(len(doc), -1)
         left, right = [], []
         for i in range(len(doc) - 1):
             end = int(np.searchsorted(size, size[i] * 100 // percent, "right"))
-            differ = np.bitwise_count(bits[i + 1 : end] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            both = size[i + 1 : end] + size[i]
-            at = np.flatnonzero(((both - differ) // 2 * (100 + percent) >= percent * both) & (cluster[i + 1 : end] != cluster[i])) + i + 1
+            new = cluster[i + 1 : end] != cluster[i]
+            at = np.flatnonzero(new & (block[i + 1 : end] != block[i]) if across else new) + i + 1
+            if not len(at):
+                continue
+            differ = np.bitwise_count(bits[at] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            both = size[at] + size[i]
+            at = at[(both - differ) // 2 * (100 + percent) >= percent * both]
             left.append(np.full(len(at), doc[i]))
             right.append(doc[at])
         pairs = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right)]
@@ -200,8 +234,15 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFra
     members = [F.bit_xor(F.xxhash64("doc_id", F.lit(seed))).alias(f"members{seed}") for seed in (1, 2)]
     open_tiles = tiles.join(known.select("doc_id", "cluster"), "doc_id").groupBy("tile").agg(F.min("cluster").alias("a"), F.max("cluster").alias("b"), F.count("*").alias("n"), *members)
     # a shared passage opens many tiles with the same documents: one of them is enough
-    open_tiles = open_tiles.where("a != b and n > 2").groupBy("n", "members1", "members2").agg(F.min("tile").alias("tile")).select("tile")
-    rest = tiles.join(open_tiles, "tile", "left_semi").join(known, "doc_id").groupBy("tile").applyInArrow(unlinked_pairs(percent), "src long, dst long").distinct()
+    open_tiles = open_tiles.where("a != b and n > 2").groupBy("n", "members1", "members2").agg(F.min("tile").alias("tile")).select("tile", "n")
+    open_tiles = written(open_tiles, "open-tiles")
+    crowded = open_tiles.where(F.col("n") > CROWD)
+    none = F.lit(0).cast("long")
+    members = tiles.join(open_tiles.where(F.col("n") <= CROWD), "tile", "left_semi").select("tile", none.alias("x"), none.alias("y"), none.alias("block"), "doc_id")
+    if not crowded.isEmpty():
+        rows = tiles.join(F.broadcast(crowded), "tile", "left_semi").join(known.drop("bits"), "doc_id")
+        members = members.unionByName(block_pairs(written(rows, "crowded-tiles"), crowded, percent))
+    rest = members.join(known, "doc_id").groupBy("tile", "x", "y").applyInArrow(unlinked_pairs(percent), "src long, dst long").distinct()
     more = verified_links(written(rest, "pairs"), docs, width, percent)
     clusters = connected_components(docs.sparkSession, links.unionByName(more))
     named = written(classes.join(clusters, classes["first"] == clusters.node, "left").select("digest", F.coalesce("cluster", "first").alias("component_id")), "components")

@@ -297,3 +297,31 @@ def test_phrases_of_a_common_key_are_dealt_out(spark, docs, monkeypatch):
     monkeypatch.setattr(repeated_text, "spans_of_common_keys", watched)
     assert kept() == whole
     assert 0 < sizes.value < 3000
+
+
+def test_crowded_tiles_are_compared_by_pairs_of_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CROWD", 4)
+    sizes = [20] * 30 + [20, 22, 25, 26, 27, 30, 40, 80]
+    rows = [(1, i, n, 0 if i < 30 else i) for i, n in enumerate(sizes)]
+    table = spark.createDataFrame(rows, "tile long, doc_id long, n_shingles long, cluster long")
+    pairs, compared = {}, set()
+    for r in jaccard_join.block_pairs(table, spark.createDataFrame([(1, len(rows))], "tile long, n long"), 75).collect():
+        pairs.setdefault((r.x, r.y), []).append((r.doc_id, r.block))
+    for (x, y), own in pairs.items():
+        compared |= {(a, b) for a, k in own for b, m in own if a < b and (x == y or k != m)}
+        assert len(own) < 30
+    wanted = {(a, b) for _, a, n, c in rows for _, b, m, d in rows if a < b and c != d and 100 * min(n, m) >= 75 * max(n, m)}
+    assert wanted <= compared
+    assert not any(b < 30 for _, b in compared)
+
+
+def test_documents_of_a_crowded_tile_group_alike(spark, monkeypatch):
+    shared = " ".join(f"s{i}" for i in range(52))
+    texts = [f"{shared} " + " ".join(f"d{d}w{i}" for i in range(12)) for d in range(20)]
+    texts.append(texts[5] + " more")
+    called, pairs = [], jaccard_join.block_pairs
+    monkeypatch.setattr(jaccard_join, "CROWD", 4)
+    monkeypatch.setattr(jaccard_join, "block_pairs", lambda *a: called.append(1) or pairs(*a))
+    found = jaccard_join.group_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(20)} | {20: 5}
+    assert called
