@@ -12,7 +12,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.llm import decontamination, exact_dedup, jaccard_join, language_id, packing, pseudonyms, quality, repeated_text, sharding, token_counts
+from matchday.llm import decontamination, exact_dedup, jaccard_join, language_id, license_scan, packing, pseudonyms, quality, repeated_text, sharding, token_counts
 from matchday.llm.storage import held_out, shared_path, without_repeated_rows
 from matchday.sources.tables import read_table
 
@@ -97,3 +97,21 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
         F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"),
     )
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that documents name or quote, to keep texts whose terms forbid training apart.
+
+    The base labels come from places with all words of a known phrase, ``labels`` also from
+    longer notices and from notices that were changed a little.
+    """
+    found = license_scan.find_licenses(read_table(spark, tables_dir, "documents"))
+    phrases = F.filter("exact", lambda p: p.notice.isin(*license_scan.PHRASES))
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p.label))), ",")
+    found = found.withColumn("base", phrases)
+    first = F.transform("base", lambda p: p.first_word.cast("long"))
+    return found.select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min(first).alias("first_word"),
+        F.array_max(first).alias("last_word"), labels(F.col("base")).alias("base_labels"),
+        labels(F.concat("base", "spans")).alias("labels"), F.col("best").alias("score"),
+    )
