@@ -45,7 +45,11 @@ def parse_lenient(body: Column) -> Column:
     Spark's parser stops after the first value. Here the body is parsed as the first
     element of an array, so text after it shows as a further element or as an error.
     """
-    whole = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
+    return _alone(F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]'))))
+
+
+def _alone(whole: Column) -> Column:
+    """The first element of an array if only the closing string follows it."""
     alone = (F.try_variant_get(whole, "$[1]", "string") == "end") & F.try_variant_get(whole, "$[2]", "variant").isNull()
     return F.when(alone, F.try_variant_get(whole, "$[0]", "variant"))
 
@@ -123,8 +127,8 @@ _FLOAT_LAYOUT_SQL = """CASE
 END"""
 
 _PY_TEXT_SQL = """CASE
-    WHEN {v} IS NULL THEN ''
-    WHEN is_variant_null({v}) THEN 'None'
+    WHEN {v} IS NULL THEN {absent}
+    WHEN is_variant_null({v}) THEN {null}
     WHEN {t} = 'STRING' THEN variant_get({v}, '$', 'string')
     WHEN {t} = 'BOOLEAN' THEN CASE WHEN variant_get({v}, '$', 'boolean') THEN 'True' ELSE 'False' END
     WHEN {t} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT')
@@ -142,14 +146,16 @@ def _truncated(d: str, drop: int) -> str:
     return f"regexp_replace(format_string('%.16e', {d}), '[0-9]{{{drop}}}(e[+-][0-9]+)$', '$1')"
 
 
-def with_texts(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
+def with_texts(df: DataFrame, keep: list[str], fields: dict[str, Column], real_nulls: bool = False) -> DataFrame:
     """Add text columns for VARIANT fields under the rules in the module docstring.
 
     ``fields`` maps output names to VARIANT expressions over ``df`` (SQL NULL when
     the key was absent). Floats print as Python prints them: plain notation for
     exponents -4 to 15 (``1888.0``), scientific outside (``1e+20``, ``1e-05``),
-    with the shortest digits that read back as the same double.
+    with the shortest digits that read back as the same double. With ``real_nulls``,
+    absent keys and JSON nulls give SQL NULL instead of ``''`` and ``'None'``.
     """
+    absent, null = ("NULL", "NULL") if real_nulls else ("''", "'None'")
     names = list(fields)
 
     def q(prefix: str, name: str) -> str:
@@ -173,7 +179,8 @@ def with_texts(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> Dat
     out = stage(out, {f"_p_{n}": F.expr(_PARTS_SQL.format(s=q("_s_", n))) for n in names})
     out = stage(out, {f"_f_{n}": F.expr(_FLOAT_LAYOUT_SQL.format(d=q("_d_", n), p=q("_p_", n))) for n in names})
     texts = [
-        F.expr(_PY_TEXT_SQL.format(v=q("_v_", n), t=q("_t_", n), float_text=q("_f_", n))).alias(n) for n in names
+        F.expr(_PY_TEXT_SQL.format(v=q("_v_", n), t=q("_t_", n), float_text=q("_f_", n), absent=absent, null=null)).alias(n)
+        for n in names
     ]
     return out.select(*keep, *texts)
 
@@ -207,20 +214,39 @@ def string_only(v: Column) -> Column:
     return F.when(variant_type(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
-def body_kind(body: Column) -> Column:
-    """Classify a response body without keeping the parsed value.
+def with_parsed(df: DataFrame, name: str = "parsed") -> DataFrame:
+    """Add the VARIANT of ``body`` (NULL if it is not JSON) as a column, parsed once.
+
+    Further columns should be derived from that column: an expression that holds the parse
+    in several branches would repeat it in each.
+    """
+    whole = df.withColumn("_whole", F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]'))))
+    return whole.withColumn(name, _alone(F.col("_whole"))).drop("_whole")
+
+
+def parsed_kind(parsed: Column, body: Column) -> Column:
+    """Classify a response body by its parsed value.
 
     ``no_body`` (SQL NULL), ``invalid_json``, ``json_null``, ``array``, ``object``
-    or ``scalar``. Validity needs a full parse; the shape is read from the first
-    non-blank character, which is enough once the text is known to be JSON.
+    or ``scalar``. The shape is read from the first non-blank character, which is enough
+    once the text is known to be JSON.
     """
-    v = parse_lenient(body)
-    first = F.regexp_extract(body, r"^[ \t\n\r]*(.)", 1)
+    first = F.substring(F.ltrim(body, F.lit(" \t\n\r")), 1, 1)
     return (
         F.when(body.isNull(), "no_body")
-        .when(v.isNull(), "invalid_json")
-        .when(F.is_variant_null(v), "json_null")
+        .when(parsed.isNull(), "invalid_json")
+        .when(F.is_variant_null(parsed), "json_null")
         .when(first == "[", "array")
         .when(first == "{", "object")
         .otherwise("scalar")
     )
+
+
+def body_kind(body: Column) -> Column:
+    """:func:`parsed_kind` in one expression. It may parse a body more than once."""
+    return parsed_kind(parse_lenient(body), body)
+
+
+def is_empty(v: Column) -> Column:
+    """True for an absent value, JSON null, and an empty string, array or object."""
+    return v.isNull() | F.to_json(v).isin("null", '""', "[]", "{}")

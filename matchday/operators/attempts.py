@@ -38,8 +38,9 @@ def final_order() -> Column:
 
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Add ``body_kind`` (see :func:`json_text.body_kind`) and ``body_chars``."""
-    return responses.withColumn("body_kind", jt.body_kind(F.col("body"))).withColumn(
+    """Add ``parsed``, ``body_kind`` (see :func:`json_text.parsed_kind`) and ``body_chars``."""
+    parsed = jt.with_parsed(responses)
+    return parsed.withColumn("body_kind", jt.parsed_kind(F.col("parsed"), F.col("body"))).withColumn(
         "body_chars", F.length("body")
     )
 
@@ -61,7 +62,7 @@ def final_attempts(
     Columns: ``request_id``, the request parameters, the final attempt's
     ``response_id, attempt, status, error, elapsed_ms, fetched_at`` (plus
     ``body_kind, body_chars`` when asked, plus any ``extra`` columns computed
-    from the attempt row), ``attempts`` (distinct response ids) and
+    from the attempt row, which then has the ``parsed`` body too), ``attempts`` (distinct response ids) and
     ``first_fetched_at``.
 
     Bodies are classified map-side, before the shuffle, so only short codes
@@ -98,6 +99,14 @@ def only_final(rows: DataFrame, finals: DataFrame) -> DataFrame:
     return rows.join(finals.select("response_id"), "response_id", "left_semi")
 
 
+def answered(finals: DataFrame) -> DataFrame:
+    """Final attempts with status 200.
+
+    Enough for jobs that unnest bodies: one that is not JSON, or of another shape, has no rows.
+    """
+    return finals.where(F.col("status") == 200)
+
+
 def usable(finals: DataFrame, kind: str) -> DataFrame:
     """Final attempts with status 200 and a body of the given kind."""
     return finals.where((F.col("status") == 200) & (F.col("body_kind") == kind))

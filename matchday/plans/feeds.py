@@ -54,10 +54,9 @@ def latest_attempt_per_request(spark: SparkSession, tables_dir: str) -> DataFram
 
 def _empty_answer():
     """Status-200 body that is ``[]`` or an envelope whose ``response`` is ``[]``."""
-    v = jt.parse_lenient(F.col("body"))
-    empty_array = F.col("body").rlike(r"^[ \t\n\r]*\[[ \t\n\r]*\][ \t\n\r]*\z") & v.isNotNull()
-    empty_envelope = F.col("body").rlike(r"^[ \t\n\r]*\{") & (
-        F.size(F.try_variant_get(v, "$.response", "array<variant>")) == 0
+    empty_array = (F.col("body_kind") == "array") & (F.size(jt.as_array(F.col("parsed"))) == 0)
+    empty_envelope = (F.col("body_kind") == "object") & (
+        F.size(F.try_variant_get("parsed", "$.response", "array<variant>")) == 0
     )
     return F.coalesce(empty_array | empty_envelope, F.lit(False))
 
@@ -66,7 +65,7 @@ def fetch_health_by_run_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests, attempts, retries, failures, empty answers and time spent per run, provider and feed."""
     responses = _responses(spark, tables_dir)
     keys = ["run_id", "provider", "feed"]
-    finals = attempts.final_attempts(responses, extra={"empty": _empty_answer()})
+    finals = attempts.final_attempts(responses, with_body_kind=True, extra={"empty": _empty_answer()})
     per_request = finals.groupBy(*keys).agg(
         F.count("*").alias("requests"),
         F.count_if(F.col("attempts") > 1).alias("retried"),
@@ -108,7 +107,7 @@ def run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = tables.league_catalog(spark, tables_dir)
     leagues = catalog.where((F.col("provider") == "api2") & F.col("enabled")).select("league_id").distinct()
     n_leagues = leagues.count()
-    finals = attempts.usable(attempts.final_attempts(responses, with_body_kind=True), "array")
+    finals = attempts.answered(attempts.final_attempts(responses))
     per_league = (
         finals.join(leagues, "league_id", "left_semi")
         .groupBy("run_id", "league_id")
@@ -142,7 +141,7 @@ def rejects(responses: DataFrame) -> DataFrame:
     ``api_errors``. Element-level: ``not_object_element`` for each non-object
     element of an accepted api2 array, with its 0-based position.
     """
-    errors = F.try_variant_get(jt.parse_lenient(F.col("body")), "$.errors", "variant")
+    errors = jt.get_field(F.col("parsed"), "$.errors")
     has_errors = F.coalesce(
         (F.size(jt.as_array(errors)) > 0)
         | (F.size(F.try_variant_get(errors, "$", "map<string,variant>")) > 0),
@@ -217,7 +216,7 @@ def _value_type(v):
 def body_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields of api2 array elements by JSON type, with their share of each feed's objects."""
     responses = _responses(spark, tables_dir).where(F.col("feed").isin("teams", "standings"))
-    finals = attempts.usable(attempts.final_attempts(responses, with_body_kind=True), "array")
+    finals = attempts.answered(attempts.final_attempts(responses))
     elements = flatten.array_elements(responses.where(F.col("status") == 200), keep=["feed", "response_id"])
     objects = elements.where(jt.is_object(F.col("element"))).select(
         "feed", "response_id", "pos", F.try_variant_get("element", "$", "map<string,variant>").alias("m")
@@ -242,7 +241,7 @@ def body_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def envelope_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error entries reported by api1 envelopes, per request."""
     responses = _responses(spark, tables_dir).where(F.col("provider") == "api1")
-    finals = attempts.usable(attempts.final_attempts(responses, with_body_kind=True), "object")
+    finals = attempts.answered(attempts.final_attempts(responses))
     errors = responses.where(F.col("status") == 200).select(
         "run_id",
         "request_id",
@@ -270,11 +269,19 @@ def envelope_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- paging --------------------------------------------------------------------------------
 
 
-def _season_pages(responses: DataFrame) -> DataFrame:
-    """Usable final season-standings attempts with the page total they report."""
+def season_pages(responses: DataFrame) -> DataFrame:
+    """Usable final season-standings attempts with the page total they report.
+
+    ``whole`` marks answers that have rows and report no errors.
+    """
     rows = responses.where(F.col("feed") == "season_standings")
-    total = jt.integer_only(jt.get_field(jt.parse_lenient(F.col("body")), "$.paging.total"))
-    finals = attempts.final_attempts(rows, with_body_kind=True, extra={"total": total})
+    parsed = F.col("parsed")
+    filled = F.size(F.try_variant_get(parsed, "$.response", "array<variant>")) > 0
+    extra = {
+        "total": jt.integer_only(jt.get_field(parsed, "$.paging.total")),
+        "whole": F.coalesce(filled, F.lit(False)) & jt.is_empty(jt.get_field(parsed, "$.errors")),
+    }
+    finals = attempts.final_attempts(rows, with_body_kind=True, extra=extra)
     return finals.where(
         (F.col("status") == 200) & (F.col("body_kind") == "object") & (F.col("total") >= 1)
     )
@@ -282,7 +289,7 @@ def _season_pages(responses: DataFrame) -> DataFrame:
 
 def paged_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One season-standings request per page, up to the page total the provider reported."""
-    usable = _season_pages(_responses(spark, tables_dir))
+    usable = season_pages(_responses(spark, tables_dir))
     groups = usable.groupBy("run_id", "league_id", "season").agg(F.max("total").alias("pages"))
     pages = groups.select(
         "run_id", "league_id", "season", F.explode(F.sequence(F.lit(1), F.col("pages").cast("int"))).alias("page")
@@ -292,7 +299,7 @@ def paged_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Announced season-standings pages that no usable response of the run delivered."""
-    usable = _season_pages(_responses(spark, tables_dir))
+    usable = season_pages(_responses(spark, tables_dir))
     keys = ["run_id", "league_id", "season"]
     groups = usable.groupBy(*keys).agg(F.max("total").alias("pages"))
     announced = groups.select(*keys, F.explode(F.sequence(F.lit(1), F.col("pages").cast("int"))).alias("page"))
@@ -305,7 +312,7 @@ def missing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _league_search_items(responses: DataFrame) -> DataFrame:
     rows = responses.where(F.col("feed") == "league_search")
-    finals = attempts.usable(attempts.final_attempts(rows, with_body_kind=True), "object")
+    finals = attempts.answered(attempts.final_attempts(rows))
     items = flatten.envelope_items(
         rows.where(F.col("status") == 200), keep=["run_id", "request_id", "response_id", "league_name", "country"]
     )
@@ -358,7 +365,7 @@ def season_backfill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _team_elements(responses: DataFrame):
     """Elements of status-200 teams bodies, and the usable final teams attempts."""
     rows = responses.where(F.col("feed") == "teams")
-    finals = attempts.usable(attempts.final_attempts(rows, with_body_kind=True), "array")
+    finals = attempts.answered(attempts.final_attempts(rows))
     elements = flatten.array_elements(rows.where(F.col("status") == 200), keep=["run_id", "request_id", "response_id"])
     return elements, finals
 
@@ -517,7 +524,7 @@ def standings_points_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     (played = won + drawn + lost). A flag is NULL when a number is missing.
     """
     responses = _responses(spark, tables_dir).where(F.col("feed") == "standings")
-    finals = attempts.usable(attempts.final_attempts(responses, with_body_kind=True), "array")
+    finals = attempts.answered(attempts.final_attempts(responses))
     elements = flatten.array_elements(responses.where(F.col("status") == 200), keep=["run_id", "response_id"])
     rows = attempts.only_final(flatten.standing_records(elements, keep=["run_id", "response_id", "pos"]), finals)
     rows = flatten.drop_replays(rows, ["response_id", "pos"])

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday import schemas
-from matchday.functions import json_text as jt
 from matchday.functions import urls
 from matchday.operators import attempts
 from matchday.plans import feeds
@@ -47,15 +46,6 @@ def fetch_catalog(
     return land(spark, fetch(requests, transport, policy, partitions), landing)
 
 
-def _page_totals(responses: DataFrame) -> DataFrame:
-    """Usable final season-standings attempts with the page total they report."""
-    total = jt.integer_only(jt.get_field(jt.parse_lenient(F.col("body")), "$.paging.total"))
-    finals = attempts.final_attempts(
-        responses.where(F.col("feed") == "season_standings"), with_body_kind=True, extra={"total": total}
-    )
-    return finals.where((F.col("status") == 200) & (F.col("body_kind") == "object") & (F.col("total") >= 1))
-
-
 def follow_pages(
     spark: SparkSession, first_pages: DataFrame, transport: Transport, landing: str,
     policy: FetchPolicy = FetchPolicy(), partitions: int | None = None,
@@ -78,7 +68,7 @@ def follow_pages(
         )
         fetched = land(spark, fetch(requests, transport, policy, partitions), f"{landing}/round={round_no}")
         landed = fetched if landed is None else landed.unionByName(fetched)
-        totals = _page_totals(landed).groupBy(*keys).agg(F.max("total").alias("pages"))
+        totals = feeds.season_pages(landed).groupBy(*keys).agg(F.max("total").alias("pages"))
         wanted = totals.select(*keys, F.explode(F.sequence(F.lit(1), F.col("pages").cast("int"))).alias("page"))
         asked = landed.select(*keys, "page").distinct()
         requests = wanted.join(asked, [*keys, "page"], "left_anti")

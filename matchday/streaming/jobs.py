@@ -172,8 +172,8 @@ _REJECTS = T.StructType(
 
 
 def _rejected_bodies(rows: DataFrame, wanted: str) -> DataFrame:
-    kind = jt.body_kind(F.col("body"))
-    return rows.where(F.col("status") == 200).select(
+    kind = F.col("body_kind")
+    return attempts.classify(rows.where(F.col("status") == 200)).select(
         "response_id", "run_id", "feed", F.when(kind == "invalid_json", "invalid_json").when(kind != wanted, f"not_{wanted}").alias("reason")
     ).where(F.col("reason").isNotNull())
 
@@ -211,7 +211,7 @@ def stream_ingest_season_standings(spark: SparkSession, tables_dir: str) -> Data
 
     def process(batch: DataFrame, batch_id: int) -> None:
         kept = keep_new_responses(spark, batch.where(F.col("feed") == "season_standings"), batch_id, root)
-        ok = kept.where((F.col("status") == 200) & (jt.body_kind(F.col("body")) == "object"))
+        ok = kept.where(F.col("status") == 200)
         items = flatten.envelope_items(ok, keep=["response_id", "run_id"])
         rows = flatten.season_standing_rows(items, keep=["response_id", "run_id"])
         write_batch(schemas.bind(rows, _STREAM_SEASON), f"{root}/season_standings", batch_id)
@@ -281,10 +281,9 @@ def stream_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         kept = keep_new_responses(spark, batch.where(F.col("provider") == "api2"), batch_id, root)
-        rows = kept.select(
-            "request_id", "run_id", "feed", "response_id", "attempt", "fetched_at", "status",
-            jt.body_kind(F.col("body")).alias("body_kind"),
-            ingest.object_count(F.col("body")).cast("bigint").alias("objects"),
+        rows = attempts.classify(kept).select(
+            "request_id", "run_id", "feed", "response_id", "attempt", "fetched_at", "status", "body_kind",
+            ingest.object_count(F.col("parsed")).cast("bigint").alias("objects"),
         )
         cols = [c for c in _CANDIDATES.names if c != "request_id"]
         best = rows.groupBy("request_id").agg(F.max_by(F.struct(*cols), attempts.final_order()).alias("b"))
