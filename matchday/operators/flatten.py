@@ -42,24 +42,38 @@ def _object(element: Column, fields: tuple[str, ...]) -> Column:
     return jt.as_object(element, fields)
 
 
-def team_rows(elements: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def team_rows(elements: DataFrame, keep: list[str] | None = None, real_nulls: bool = False) -> DataFrame:
     """Flatten team objects to the four text columns of the teams schema.
 
-    ``team_key`` becomes ``team_id``; non-object elements are skipped.
+    ``team_key`` becomes ``team_id``; non-object elements are skipped. With ``real_nulls``,
+    absent and null fields are NULL.
     """
     keep = keep if keep is not None else [c for c in elements.columns if c != "element"]
     obj = _object(F.col("element"), TEAM_FIELDS)
     objects = elements.select(*keep, obj.alias("o")).where(F.col("o").isNotNull())
     names = {"team_id": "team_key", "team_name": "team_name", "team_country": "team_country", "team_founded": "team_founded"}
-    return jt.with_texts(objects, keep, {out: F.col(f"o.{key}") for out, key in names.items()})
+    return jt.with_texts(objects, keep, {out: F.col(f"o.{key}") for out, key in names.items()}, real_nulls)
 
 
-def standing_rows(elements: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def standing_rows(elements: DataFrame, keep: list[str] | None = None, real_nulls: bool = False) -> DataFrame:
     """Flatten standing objects to the three text columns of the standings schema."""
     keep = keep if keep is not None else [c for c in elements.columns if c != "element"]
     obj = _object(F.col("element"), STANDING_FIELDS)
     objects = elements.select(*keep, obj.alias("o")).where(F.col("o").isNotNull())
-    return jt.with_texts(objects, keep, {f: F.col(f"o.{f}") for f in STANDING_FIELDS})
+    return jt.with_texts(objects, keep, {f: F.col(f"o.{f}") for f in STANDING_FIELDS}, real_nulls)
+
+
+def season_entries(items: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The objects in the inner lists of ``league.standings`` of envelope items, as variants.
+
+    Adds ``group_pos``, ``entry_pos`` and ``entry``.
+    """
+    keep = keep if keep is not None else [c for c in items.columns if c != "item"]
+    groups = items.select(
+        *keep, F.posexplode(F.try_variant_get("item", "$.league.standings", "array<variant>")).alias("group_pos", "grp")
+    )
+    entries = groups.select(*keep, "group_pos", F.posexplode(jt.as_array(F.col("grp"))).alias("entry_pos", "entry"))
+    return entries.where(jt.is_object(F.col("entry")))
 
 
 def wide_team_rows(elements: DataFrame, keep: list[str] | None = None) -> DataFrame:

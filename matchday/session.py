@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -33,6 +33,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return fallback
 
 
+def landed(rows: DataFrame) -> DataFrame:
+    """Rows that several later steps read, computed once and kept in the checkpoint folder."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "matchday") -> SparkSession:
     """A local session with the settings the jobs assume: UTC, AQE, no UI."""
     spark = (

@@ -146,6 +146,10 @@ class Lake:
         self.publish({table: version})
         return version
 
+    def replace_all(self, tables: dict[str, DataFrame]) -> None:
+        """Write new versions of several tables, then switch readers to all of them at once."""
+        self.publish({table: self.write_version(table, df) for table, df in tables.items()})
+
     # -- reading -------------------------------------------------------------
     def current_version(self, table: str) -> str | None:
         # One row per publication of this table.
