@@ -6,13 +6,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchday import schemas
 from matchday.functions import json_text as jt
 from matchday.operators import models
 from matchday.plans import ingest
+from matchday.session import landed
 from matchday.sinks import files
-from matchday.sinks.lake import default_root, new_version, path_exists
+from matchday.sinks.lake import Lake, default_root
+from matchday.sinks.parts import PartedTables
 from matchday.sources import tables
 
 log = logging.getLogger(__name__)
@@ -42,59 +45,82 @@ def export_gold_csv(spark: SparkSession, tables_dir: str, run_id: str | None = N
     return export_gold(spark, gold, path)
 
 
-RAW_TEAMS = schemas.RAW_TEAMS
+_LOADED_RUN = T.StructType([T.StructField("run_id", T.StringType(), True)])
+_RUN_TEAMS = T.StructType([schemas.RAW_TEAMS["run_id"], *[f for f in schemas.RAW_TEAMS if f.name != "run_id"]])
+
+
+def raw_teams_by_run(lake: Lake) -> PartedTables:
+    """The raw teams table to which runs are appended."""
+    return PartedTables(lake, "raw_api2_teams", {"teams": _RUN_TEAMS}, _LOADED_RUN)
 
 
 def append_raw_teams(spark: SparkSession, tables_dir: str, run_id: str | None = None) -> DataFrame:
     """Append one run's flattened teams to the raw teams table, replacing that run's earlier rows.
 
-    The table is partitioned by run; it is created from the loaded rows when
-    missing, and appending a run overwrites only that run's partition, so a
-    rerun never adds rows twice. Nothing is appended when the run may not publish.
+    The table is created from the loaded rows when missing, in one folder for all runs. Each
+    append adds a folder and replaces only that run's rows, so a rerun never adds rows
+    twice. Nothing is appended when the run may not publish.
     """
     jt.enable_duplicate_keys(spark)
     responses = tables.responses(spark, tables_dir)
     run_id = run_id or ingest.default_run(responses, ("teams",), ())
-    path = f"{default_root(spark, tables_dir)}/raw/api2_teams"
-    if not path_exists(spark, path):
-        initial = schemas.bind(tables.api2_teams(spark, tables_dir), RAW_TEAMS)
-        files.write_run_partitions(initial, path)
+    store = raw_teams_by_run(Lake(spark, default_root(spark, tables_dir)))
+    if not store.lake.exists(store.parts_table):
+        segment = store.new_segment()
+        loaded = store.write(segment, "teams", tables.api2_teams(spark, tables_dir))
+        store.replace(segment, loaded.select("run_id").distinct())
     check = ingest.check_run(responses, "teams", run_id)
     if check.invalid_json:
         raise ingest.InvalidBody(f"run {run_id}: teams bodies that are not JSON")
     if check.requests and check.publishable:
-        rows = ingest.flatten_api2_teams(responses, run_id).withColumn("loaded_at", F.current_timestamp())
-        files.replace_run(schemas.bind(rows, RAW_TEAMS), path, run_id)
-    return spark.read.schema(RAW_TEAMS).parquet(path).select(*RAW_TEAMS.names)
+        segment = store.new_segment()
+        store.write(segment, "teams", ingest.flatten_api2_teams(responses, run_id).withColumn("loaded_at", F.current_timestamp()))
+        store.replace(segment, spark.range(1).select(F.lit(run_id).alias("run_id")))
+    return store.read("teams").select(*schemas.RAW_TEAMS.names)
+
+
+# -- snapshots partitioned by run ------------------------------------------------------
 
+TEAM_SNAPSHOTS = "team_snapshots"
+_SNAPSHOT = schemas.with_run(schemas.TEAMS)
 
-def snapshot_all_runs(spark: SparkSession, responses: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write the teams snapshot of every publishable run, partitioned by run.
 
-    Returns ``(rows read back, report of runs left out with the reason)``. Runs
-    whose final bodies are not JSON are reported, not fatal.
+def snapshot_all_runs(responses: DataFrame, lake: Lake) -> DataFrame:
+    """Publish the teams of every publishable run as one table partitioned by run.
+
+    Returns the runs left out with the reason, also published as ``team_snapshots_left_out``;
+    a run whose final bodies are not JSON is reported, not fatal.
+    """
+    status = ingest.api2_run_status(responses.where(F.col("feed") == "teams"), with_elements=False)
+    reason = F.when(F.col("invalid_json") > 0, "invalid_json").when(~F.col("publishable"), "not_publishable")
+    status = landed(status.select("run_id", reason.alias("reason")))
+    rows = ingest.flatten_api2_teams(responses.join(status.where("reason is null"), "run_id", "left_semi"))
+    left_out = status.where("reason is not null")
+    lake.publish({
+        # One file per run, or several for a run that is too large for one task.
+        TEAM_SNAPSHOTS: lake.write_version(TEAM_SNAPSHOTS, schemas.bind(rows, _SNAPSHOT).hint("rebalance", "run_id"), ["run_id"]),
+        f"{TEAM_SNAPSHOTS}_left_out": lake.write_version(f"{TEAM_SNAPSHOTS}_left_out", left_out),
+    })
+    return left_out
+
+
+def rewrite_snapshot(responses: DataFrame, lake: Lake, run_id: str) -> None:
+    """Write one run of the published snapshots again; the folders of other runs are not touched.
+
+    A run that may not publish is refused and keeps its rows.
     """
-    status = ingest.api2_run_status(responses, with_elements=False).where(F.col("entity") == "teams")
-    status = status.withColumn(
-        "reason",
-        F.when(F.col("invalid_json") > 0, "invalid_json").when(~F.col("publishable"), "not_publishable"),
-    ).cache()
-    ok_runs = status.where(F.col("reason").isNull()).select("run_id")
-    rows = ingest.flatten_api2_teams(responses.join(ok_runs, "run_id", "left_semi"))
-    snapshot_schema = schemas.with_run(schemas.TEAMS)
-    version = f"{path}/{new_version()}"  # a run without rows leaves none behind
-    files.write_run_partitions(schemas.bind(rows, snapshot_schema), version)
-    report = status.where(F.col("reason").isNotNull()).select("run_id", "reason")
-    written = files.read_run_partitions(spark, version, snapshot_schema).join(ok_runs, "run_id", "left_semi")
-    return written.select(*snapshot_schema.names), report
+    check = ingest.check_run(responses, "teams", run_id)
+    if not check.requests or not check.publishable:
+        raise ingest.IngestionRefused(f"run {run_id}: teams may not publish")
+    path = lake.version_path(TEAM_SNAPSHOTS, lake.current_version(TEAM_SNAPSHOTS))
+    rows = schemas.bind(ingest.flatten_api2_teams(responses, run_id), _SNAPSHOT)
+    files.replace_run(rows, path, run_id)
 
 
 def snapshot_runs_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Teams snapshots of all runs in one run-partitioned folder."""
+    """Teams snapshots of all runs in one run-partitioned table."""
     jt.enable_duplicate_keys(spark)
-    responses = tables.responses(spark, tables_dir)
-    path = f"{default_root(spark, tables_dir)}/snapshots/teams/api2/by_run"
-    rows, report = snapshot_all_runs(spark, responses, path)
-    for r in report.collect():
+    lake = Lake(spark, default_root(spark, tables_dir))
+    for r in snapshot_all_runs(tables.responses(spark, tables_dir), lake).collect():  # a row per run at most
         log.warning("teams snapshot of run %s left out: %s", r["run_id"], r["reason"])
-    return rows
+    return lake.read(TEAM_SNAPSHOTS, _SNAPSHOT).select(*_SNAPSHOT.names)

@@ -78,3 +78,45 @@ def test_rejects_go_once_a_retry_succeeds(spark, tables):
 def test_long_chains_form_one_cluster(spark):
     edges = spark.range(200).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     assert {r.cluster for r in connected_components(spark, edges).collect()} == {0}
+
+
+
+def backfill(spark, lake, *attempts, **options):
+    report = {r.run_id: (r.outcome, r.gold_rows) for r in refresh.refresh_all(spark, log(spark, *attempts), lake, **options).collect()}
+    return report, sorted((r.run_id, r.team_name, r.overall_league_position) for r in refresh.backfill_tables(lake).read("gold").collect())
+
+
+def test_a_backfill_rebuilds_only_runs_whose_answers_changed(spark, scratch_dir):
+    jt.enable_duplicate_keys(spark)
+    lake, fresh = Lake(spark, f"{scratch_dir}/a"), Lake(spark, f"{scratch_dir}/b")
+    kept = (1, 1, "r1", "teams", 200, TEAM)
+    first = [kept, (2, 1, "r2", "teams", 502, None), (3, 1, "r3", "teams", 200, TEAM), (4, 1, "r4", "teams", 200, TEAM), (6, 1, "r6", "teams", 200, "<html>")]
+    report, gold = backfill(spark, lake, *first)
+    assert report == {"r1": ("added", 1), "r2": ("unpublished", 0), "r3": ("added", 1), "r4": ("added", 1), "r6": ("unpublished", 0)}
+    segment = {r.run_id: r.segment for r in refresh.backfill_tables(lake).parts().collect()}["r1"]
+    later = [*first, (2, 2, "r2", "teams", 200, TEAM), (3, 2, "r3", "teams", 200, TEAM.replace("Reds", "Blues")), (4, 2, "r4", "teams", 429, None)]
+    later.append((7, 1, "r7", "teams", 200, "[]"))
+    report, gold = backfill(spark, lake, *later, runs_per_batch=1)
+    assert report == {"r1": ("kept", 1), "r2": ("added", 1), "r3": ("rebuilt", 1), "r4": ("withdrawn", 0), "r6": ("unpublished", 0), "r7": ("added", 0)}
+    assert gold == [("r1", "Reds", None), ("r2", "Reds", None), ("r3", "Blues", None)] == backfill(spark, fresh, *later)[1]
+    assert {r.run_id: r.segment for r in refresh.backfill_tables(lake).parts().collect()}["r1"] == segment
+    assert {o for o, _ in backfill(spark, lake, *later)[0].values()} == {"kept", "unpublished"}
+
+
+def test_a_stopped_backfill_goes_on_with_the_first_unfinished_run(spark, scratch_dir, monkeypatch):
+    jt.enable_duplicate_keys(spark)
+    lake, attempts = Lake(spark, f"{scratch_dir}/a"), [(i, 1, f"r{i}", "teams", 200, TEAM) for i in range(3)]
+    flatten, built = ingest.flatten_api2_standings, []
+
+    def stopping(scope, run_id=None):
+        built.append(scope.first().run_id)
+        if len(built) == 2:
+            raise RuntimeError("stopped")
+        return flatten(scope, run_id)
+
+    monkeypatch.setattr(ingest, "flatten_api2_standings", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        backfill(spark, lake, *attempts, runs_per_batch=1)
+    report, gold = backfill(spark, lake, *attempts, runs_per_batch=1)
+    assert built == ["r0", "r1", "r1", "r2"]
+    assert report["r0"] == ("kept", 1) and [g[0] for g in gold] == ["r0", "r1", "r2"]

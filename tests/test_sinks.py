@@ -46,9 +46,11 @@ def test_refresh_resumes_after_a_stop(spark, tmp_path, stop_after):
     # Nothing is visible before the restarted run publishes.
     assert not lake.exists("gold")
     assert rows_of_spark(refresh.refresh_run(spark, responses, run_id, lake)) == expected
-    for table in ("raw_teams_api2", "raw_standings_api2", "silver_teams", "silver_standings", "gold",
-                  "snapshot_teams_api2", "snapshot_standings_api2"):
+    for table in ("raw_teams_api2", "raw_standings_api2", "silver_teams", "silver_standings", "gold"):
         assert rows_of_spark(lake.read(table)) == rows_of_spark(clean.read(table))
+    for entity, schema in ingest.API2_ENTITIES.items():
+        kept = [spark.read.schema(schema).parquet(files.snapshot_path(x.root, entity, "api2", run_id)) for x in (lake, clean)]
+        assert rows_of_spark(kept[0]) == rows_of_spark(kept[1])
 
 
 def test_refresh_refuses_an_unpublishable_run(spark, tmp_path):
