@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.llm.storage import matching, written
+from matchday.llm.storage import let_go, matching, written
 from matchday.operators.graph import connected_components
 
 #: Buckets in which shingles are counted, to tell the very common ones from the rest.
@@ -90,6 +90,7 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """For each bucket of shingles, how far above the mean its count is, in powers of two."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         counts = np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for text in batch.column(0).cast(pa.binary()).to_pylist():
@@ -110,6 +111,7 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     @F.arrow_udf("n_shingles long, digest binary, bits binary, prefix array<long>")
     def sign(text: pa.Array) -> pa.Array:
+        let_go()
         out = []
         for t in text.cast(pa.binary()).to_pylist():
             s = shingles(t, width)
@@ -193,10 +195,12 @@ def verified_links(pairs: DataFrame, docs: DataFrame, width: int, percent: int)
 
     @F.arrow_udf("binary")
     def hashed(text: pa.Array) -> pa.Array:
+        let_go()
         return pa.array([shingles(t, width).tobytes() for t in text.cast(pa.binary()).to_pylist()], pa.binary())
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
+        let_go()
         out = []
         for x, y in zip(a.to_pylist(), b.to_pylist()):
             x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
@@ -259,6 +263,9 @@ def possible(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
         differ, both = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64), both.to_numpy()
         return pa.array((both - differ) // 2 * (100 + percent) >= percent * both)
 
-    a, b = (facts.select(F.col("doc_id").alias(e), F.col("n_shingles").alias(f"{e}_n"), F.col("bits").alias(f"{e}_bits")) for e in ("src", "dst"))
+    # sizes first: bitmaps are a hundred times as wide, and few pairs are near in size
+    a, b = (facts.select(F.col("doc_id").alias(e), F.col("n_shingles").alias(f"{e}_n")) for e in ("src", "dst"))
     near = pairs.join(a, "src").join(b, "dst").where(F.least("src_n", "dst_n") * 100 >= F.greatest("src_n", "dst_n") * percent)
-    return near.where(allowed("src_bits", "dst_bits", F.col("src_n") + F.col("dst_n"))).select("src", "dst")
+    near = written(near.select("src", "dst", (F.col("src_n") + F.col("dst_n")).alias("both")), "near-sizes")
+    a, b = (facts.select(F.col("doc_id").alias(e), F.col("bits").alias(f"{e}_bits")) for e in ("src", "dst"))
+    return near.join(a, "src").join(b, "dst").where(allowed("src_bits", "dst_bits", "both")).select("src", "dst")

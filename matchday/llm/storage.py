@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +69,16 @@ def kept(key: str, make: Callable[[], Any]) -> Any:
     """
     if key not in _kept:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _kept.clear()
+        let_go()
         _kept[key] = make()
     return _kept[key]
+
+
+def let_go() -> None:
+    """Free what earlier operators left in this Python worker, which Spark uses for many tasks.
+
+    Operators that keep nothing call it with each batch: a tokenizer's caches and the memory
+    that Arrow holds back would otherwise add to their own needs.
+    """
+    _kept.clear()
+    pa.default_memory_pool().release_unused()
