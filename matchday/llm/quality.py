@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchday.llm.storage import let_go, written
+
 #: Training takes so many documents of each label, of at most so many bytes each.
 SAMPLE, SAMPLE_BYTES = 1500, 20_000
 #: Character classes of bytes: letters, capitals, digits, blanks; what is left are symbols.
@@ -23,6 +25,9 @@ KINDS[65:91, 1] = 1
 KINDS[48:58, 2] = 1
 KINDS[[9, 13, 32], 3] = 1
 FEATURES = 10
+#: All lines of a training document share its label. Without a prior, the reward for equal
+#: neighbours would grow without end.
+PRIOR = 0.01
 BLOCK = 1 << 22
 
 
@@ -65,8 +70,8 @@ def _message(odds: np.ndarray, stay: np.ndarray) -> np.ndarray:
     return np.logaddexp(odds + stay[0], 0) - np.logaddexp(odds, stay[1])
 
 
-def marginals(nodes: np.ndarray, lengths: np.ndarray, stay: np.ndarray) -> np.ndarray:
-    """Forward-backward probabilities that each line is good.
+def messages(nodes: np.ndarray, lengths: np.ndarray, stay: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the lines before and after each line say of it, as log odds that it is good.
 
     ``nodes`` are log odds of all documents' lines in turn, ``lengths`` counts the lines of
     each document, ``stay`` rewards two good and two bad lines in a row. Works on all
@@ -81,7 +86,26 @@ def marginals(nodes: np.ndarray, lengths: np.ndarray, stay: np.ndarray) -> np.nd
         forward[at] = _message(forward[at - 1] + nodes[at - 1], stay)
         at = first[:n] + sizes[:n] - 1 - k
         backward[at] = _message(backward[at + 1] + nodes[at + 1], stay)
-    return 1 / (1 + np.exp(-np.clip(nodes + forward + backward, -500, 500)))
+    return forward, backward
+
+
+def chance(odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
+
+
+def marginals(nodes: np.ndarray, lengths: np.ndarray, stay: np.ndarray) -> np.ndarray:
+    """Forward-backward probabilities that each line is good (see :func:`messages`)."""
+    return chance(nodes + sum(messages(nodes, lengths, stay)))
+
+
+def alike(before: np.ndarray, after: np.ndarray, stay: np.ndarray) -> np.ndarray:
+    """Probabilities that two neighbouring lines are both good, and both bad.
+
+    ``before`` and ``after`` are the log odds of the two, each without what the other says.
+    """
+    odds = np.stack([before + after + stay[0], np.full(len(before), stay[1]), before, after])
+    odds = np.exp(odds - odds.max(axis=0))
+    return odds[:2] / odds.sum(axis=0)
 
 
 @dataclass
@@ -116,7 +140,7 @@ def fit(texts: list[bytes], labels: np.ndarray, steps: int = 300) -> LineField:
     """Maximise the likelihood of lines that take their document's label, by Adam's method."""
     documents = [t.split(b"\n") for t in texts]
     lengths = np.array([len(d) for d in documents], np.int64)
-    field = LineField(np.zeros(3 * FEATURES), np.array([1.0, 1.0]))
+    field = LineField(np.zeros(3 * FEATURES), np.zeros(2))
     if not len(texts):
         return field
     starts = np.cumsum(lengths) - lengths
@@ -126,11 +150,20 @@ def fit(texts: list[bytes], labels: np.ndarray, steps: int = 300) -> LineField:
     share = np.clip(labels.mean(), 0.01, 0.99)
     weight = np.repeat(np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) / lengths, lengths)
     y = np.repeat(labels, lengths)
-    mean, square = np.zeros(x.shape[1]), np.zeros(x.shape[1])
+    inner = np.flatnonzero(~first)  # lines with one before them
+    known = np.stack([y[inner] * y[inner - 1], (1 - y[inner]) * (1 - y[inner - 1])])
+    mean, square = np.zeros(x.shape[1] + 2), np.zeros(x.shape[1] + 2)
     for step in range(1, steps + 1):
-        slope = x.T @ (weight * (y - marginals(x @ field.weights, lengths, field.stay))) / len(texts) - 1e-4 * field.weights
+        nodes = x @ field.weights
+        forward, backward = messages(nodes, lengths, field.stay)
+        pairs = known - alike((nodes + forward)[inner - 1], (nodes + backward)[inner], field.stay)
+        slope = np.concatenate([
+            x.T @ (weight * (y - chance(nodes + forward + backward))) / len(texts) - 1e-4 * field.weights,
+            pairs @ weight[inner] / len(texts) - PRIOR * field.stay,
+        ])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        field.weights += 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        change = 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        field.weights, field.stay = field.weights + change[:-2], field.stay + change[-2:]
     means = field.means(texts)
     slope, offset = 4.0, 0.0
     for _ in range(2000):  # logistic regression on one number
@@ -143,10 +176,17 @@ def fit(texts: list[bytes], labels: np.ndarray, steps: int = 300) -> LineField:
 def train(docs: DataFrame, labels: DataFrame) -> LineField:
     """Fit the field on a bounded sample of ``docs`` whose ``labels.quality`` is 0 or 1.
 
-    The sample has up to SAMPLE documents of each label, chosen by a hash of ``doc_id``.
+    The sample has up to SAMPLE documents of each label, of at most SAMPLE_BYTES, chosen by a
+    hash of ``doc_id``. It is chosen from ids; then only its texts are fetched. Null texts
+    and labels teach nothing. Without any, every text with visible characters scores 0.5.
     """
-    usable = docs.where(F.octet_length("text") <= SAMPLE_BYTES).join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
-    rows = [r for label in (0, 1) for r in usable.where(F.col("quality") == label).select("text", "quality", F.xxhash64("doc_id").alias("h")).orderBy("h", "text").limit(SAMPLE).collect()]
+    sizes = docs.select("doc_id", F.octet_length("text").alias("size")).where(F.col("size") <= SAMPLE_BYTES)
+    usable = sizes.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
+    usable = usable.select("doc_id", "quality", F.xxhash64("doc_id").alias("h"))
+    good, bad = (usable.where(F.col("quality") == label).orderBy("h", "doc_id").limit(SAMPLE) for label in (1, 0))
+    sample = written(good.unionByName(bad).select("doc_id", "quality").distinct(), "quality-sample")
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "quality").collect()
+    rows.sort(key=lambda r: (r.text, r.quality))
     return fit([r.text.encode() for r in rows], np.array([r.quality for r in rows], np.float64))
 
 
@@ -160,6 +200,7 @@ def score_quality(docs: DataFrame, field: LineField, threshold: float = 0.7) ->
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
+        let_go()
         return pa.array(shared.value.scores(text.cast(pa.binary()).to_pylist()), pa.float64())
 
     scored = docs.withColumn("score", score(F.coalesce(F.col("text"), F.lit(""))))
