@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.llm import decontamination, exact_dedup, jaccard_join, language_id, license_scan, packing, pseudonyms, quality, repeated_text, sharding, token_counts
-from matchday.llm.storage import held_out, shared_path, without_repeated_rows
+from matchday.llm.storage import held_out, matching, shared_path, without_repeated_rows, written
 from matchday.sources.tables import read_table
 
 
@@ -84,19 +84,22 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur elsewhere.
 
+    ``text`` is that rest; a character that a passage cuts in two becomes U+FFFD there, while
+    the digest is that of the exact bytes.
+
     A row that is there twice is one document, not a repeated passage.
     """
     docs = without_repeated_rows(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    lost = repeated_text.remove_repeats(docs).select(
-        "doc_id", F.reduce("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
-    )
-    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole_sha256"))
-    return whole.join(lost, "doc_id", "left").select(
-        "doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
-        F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"),
-    )
+    lost = written(repeated_text.remove_repeats(docs), "texts-without-repeats")
+    n_removed = F.reduce("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    row = lambda kept, removed, spans: [
+        "doc_id", (F.octet_length(kept) + removed).alias("n_bytes"), removed.alias("n_removed"), spans.cast("long").alias("n_spans"),
+        F.sha2(kept, 256).alias("kept_sha256"), F.make_valid_utf8(kept.cast("string")).alias("text"),
+    ]
+    none = F.lit(0).cast("long")
+    # only documents that lose something pass through the search's shuffles
+    others = matching(docs, lost, "left_anti").select(*row(F.coalesce(F.col("text"), F.lit("")).cast("binary"), none, none))
+    return others.unionByName(lost.select(*row(F.col("kept"), n_removed, F.size("spans"))))
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
