@@ -17,6 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchday.llm.storage import let_go
+
 #: Words in one index; a longer document has an index of its own.
 SHARD_WORDS = 4_000_000
 #: Characters of benchmark text that are searched for at once.
@@ -204,6 +206,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_
 
     @F.arrow_udf("n_words long, n_hit long, items array<string>, spans array<struct<start:int, end:int>>")
     def search(text: pa.Array) -> pa.Array:
+        let_go()
         phrases = [b.value for b in blocks]
         texts, out, start, size = text.cast(pa.binary()).to_pylist(), [], 0, 0
         for i, t in enumerate(texts):

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchday.llm.storage import let_go
+
 GRAMS = 1 << 16
 #: ASCII letters in lower case, bytes of other letters as they are, all else one blank.
 LETTERS = np.full(256, 32, np.uint8)
@@ -64,11 +66,11 @@ class LanguageModel:
         self.weights[self.blank] = 0
         self.seen = counts.any(axis=0)
 
-    def predict(self, text: bytes) -> tuple[str, float, bool]:
-        """Language, score from 0 to 1, and whether a second language comes close.
+    def predict(self, text: bytes) -> tuple[str, float, bool, bool]:
+        """The nearest language, its score from 0 to 1, and whether a second one comes close.
 
-        A text is ``und`` if the classifiers know less than a quarter of its trigrams, as
-        with a script that no label has: what they say of it is chance.
+        Last, whether the text is unfamiliar: the classifiers know less than a quarter of its
+        trigrams, as with a script that no label has, and what they say of it is chance.
         """
         total, grams, letters, seen = np.zeros(self.weights.shape[1]), 0, 0, 0
         for block in blocks(text):
@@ -78,15 +80,16 @@ class LanguageModel:
             own = codes[codes != self.blank]
             letters += len(own)
             seen += int(np.count_nonzero(self.seen[own]))
-        if not self.languages or 4 * seen < letters:
-            return "und", 0.0, True
+        unfamiliar = 4 * seen < letters
+        if not self.languages:
+            return "und", 0.0, True, True
         if len(self.languages) == 1:
-            return self.languages[0], 1.0, False
+            return self.languages[0], 1.0, False, unfamiliar
         margins = total / np.sqrt(max(grams, 1))
         losses = np.logaddexp(0, -self.codes * margins).sum(axis=1)
         order = np.argsort(losses, kind="stable")
         shares = np.exp(losses[order[0]] - losses)
-        return self.languages[order[0]], float(1 / shares.sum()), bool(losses[order[1]] - losses[order[0]] < 1)
+        return self.languages[order[0]], float(1 / shares.sum()), bool(losses[order[1]] - losses[order[0]] < 1), unfamiliar
 
 
 def train(labelled: DataFrame) -> LanguageModel:
@@ -99,6 +102,7 @@ def train(labelled: DataFrame) -> LanguageModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
+            let_go()
             for text, lang in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist()):
                 own = counts.setdefault(lang, np.zeros(GRAMS, np.int64))
                 for block in blocks(text):
@@ -117,25 +121,26 @@ def train(labelled: DataFrame) -> LanguageModel:
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` and ``ambiguous`` from the whole text.
+    """``docs`` with ``lang_pred``, ``score``, ``ambiguous`` and ``unfamiliar`` from the whole text.
 
-    Texts that are null, have no letter or resemble no language get ``und`` and score 0. Columns of ``docs`` with
-    these names are replaced; repeated rows get equal results.
+    Texts with letters get the nearest language that the model knows; ``unfamiliar`` marks those
+    that resemble none, such as texts in another script. Texts that are null or have no
+    letter get ``und`` and score 0, as do all texts if the model knows no language. Columns of
+    ``docs`` with these names are replaced; repeated rows get equal results, an empty table none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    names = ["lang_pred", "score", "ambiguous", "unfamiliar"]
 
-    @F.arrow_udf("lang string, score double, ambiguous boolean")
+    @F.arrow_udf("lang_pred string, score double, ambiguous boolean, unfamiliar boolean")
     def predict(text: pa.Array) -> pa.Array:
+        let_go()
         found = [shared.value.predict(t) for t in text.cast(pa.binary()).to_pylist()]
-        columns = list(zip(*found)) or [(), (), ()]
-        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.bool_()))], ["lang", "score", "ambiguous"])
+        columns, types = list(zip(*found)) or [()] * 4, (pa.string(), pa.float64(), pa.bool_(), pa.bool_())
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     text = F.coalesce(F.col("text"), F.lit(""))
-    found, letters = F.col("_found"), F.coalesce(F.col("text"), F.lit("")).rlike(r"\p{L}")
-    columns = [c for c in docs.columns if c not in ("lang_pred", "score", "ambiguous")]
+    found, letters = F.col("_found"), text.rlike(r"\p{L}")
+    without = {"lang_pred": F.lit("und"), "score": F.lit(0.0), "ambiguous": F.lit(True), "unfamiliar": F.lit(True)}
     return docs.withColumn("_found", predict(text)).select(
-        *columns,
-        F.when(letters, found.lang).otherwise("und").alias("lang_pred"),
-        F.when(letters, found.score).otherwise(0.0).alias("score"),
-        (found.ambiguous | ~letters).alias("ambiguous"),
+        *[c for c in docs.columns if c not in names], *[F.when(letters, found[n]).otherwise(without[n]).alias(n) for n in names]
     )

@@ -52,7 +52,8 @@ def permute_text(text: Column, key: str) -> Column:
 
     def turn(s: Column, k: Column) -> Column:
         digest = F.sha2(F.concat_ws("\x1f", F.lit(key), k.cast("string"), s.b).cast("binary"), 256)
-        moved = F.transform(F.split(s.a, ""), lambda c, i: _shift(c, F.pmod(F.xxhash64(digest, i), F.lit(260)).cast("int")))
+        shift = lambda d: F.transform(F.split(s.a, ""), lambda c, i: _shift(c, F.pmod(F.xxhash64(d, i), F.lit(260)).cast("int")))
+        moved = F.get(F.transform(F.array(digest), shift), F.lit(0))  # one digest a round, not one a character
         return F.struct(s.b.alias("a"), F.array_join(moved, "").alias("b"))
 
     return F.reduce(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, lambda s: F.concat(s.a, s.b))

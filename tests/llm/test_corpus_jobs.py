@@ -153,6 +153,13 @@ def test_no_personal_data_stays_beside_other_numbers(spark):
     assert new[10] == texts[10]
 
 
+def test_a_long_credential_is_replaced_as_a_whole(spark):
+    # made up for this test
+    text = "token=" + "aB3x" * 50_000 + " end"
+    new = pseudonyms.pseudonymise(spark.createDataFrame([(1, text)], "doc_id int, text string"), "key").first().text
+    assert len(new) == len(text) and new.endswith(" end") and "aB3x" * 3 not in new
+
+
 def test_number_permutation_is_one_to_one(spark):
     moved = spark.range(12 * 17).select(pseudonyms.permute_number(F.col("id"), (12, 17), "key").alias("n")).collect()
     assert sorted(r.n for r in moved) == list(range(12 * 17))
@@ -208,6 +215,10 @@ def test_languages_of_held_out_texts(spark, empty):
     odd = language_id.identify(spark.createDataFrame([(1, None), (2, ""), (3, "12 !?")], "doc_id int, text string"), model).collect()
     assert [(r.lang_pred, r.score) for r in odd] == [("und", 0.0)] * 3
     assert language_id.identify(table.limit(3), language_id.train(empty)).count() == 3
+    # another script has a nearest language, too, but is marked
+    strange = language_id.identify(spark.createDataFrame([(1, "текст на другом языке")], "doc_id int, text string"), model).first()
+    assert strange.lang_pred in ("aa", "bb", "cc") and strange.unfamiliar
+    assert not any(r.unfamiliar for r in tested)
 
 
 def test_only_texts_in_no_known_language_are_dropped(spark):
@@ -227,6 +238,37 @@ def test_quality_of_held_out_texts():
     assert list(field.scores([None, b"", b" \n"])) == [0, 0, 0]
 
 
+def test_quality_is_learned_from_labelled_documents(spark):
+    # sentences and symbols made up for this test
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 9)))
+    text = lambda good: "\n".join(" ".join(word() + ("" if good else "$#") for _ in range(9)) for _ in range(4))
+    rows = [(i, text(i % 3), int(i % 3 > 0)) for i in range(150)] + [(200, None, 1), (201, "", 0), (202, "x" * 30_000, 0)]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t, _ in rows], "doc_id int, text string, score string")
+    labels = spark.createDataFrame([(i, q) for i, _, q in rows] + [(0, None), (999, 1)], "doc_id int, quality int")
+    field = quality.train(docs.where("doc_id % 5 != 0"), labels)
+    assert (field.stay != 0).all()
+    found = {r.doc_id: r for r in quality.score_quality(docs, field).collect()}
+    assert all(found[i].predicted == q for i, _, q in rows[:150]) and len(found) == len(rows)
+    assert [found[i].score for i in (200, 201)] == [0, 0]
+    untaught = quality.train(docs.limit(0), labels)
+    assert quality.score_quality(docs.limit(0), untaught).collect() == []
+    assert quality.score_quality(docs.where("doc_id = 1"), untaught).first().score == 0.5
+
+
+def test_neighbouring_labels_equal_a_sum_over_all_labellings():
+    nodes, stay, lengths = np.array([0.5, -1.0, 2.0, 0.3]), np.array([0.7, 1.2]), np.array([4])
+    total, pairs = 0.0, np.zeros((2, 3))
+    for labels in range(16):
+        y = np.array([labels >> i & 1 for i in range(4)])
+        both = np.stack([y[1:] * y[:-1], (1 - y[1:]) * (1 - y[:-1])])
+        weight = np.exp(nodes @ y + (stay @ both).sum())
+        total += weight
+        pairs += weight * both
+    forward, backward = quality.messages(nodes, lengths, stay)
+    assert np.allclose(quality.alike((nodes + forward)[:-1], (nodes + backward)[1:], stay), pairs / total)
+
+
 def test_line_probabilities_equal_a_sum_over_all_labellings():
     nodes, stay = np.array([0.5, -1.0, 2.0, 0.3]), np.array([0.7, 1.2])
     weights = np.zeros(4)
