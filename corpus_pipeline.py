@@ -24,7 +24,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, model)
-    return found.where("lang_pred != 'und'").select(*docs.columns)
+    return found.where("not unfamiliar").select(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
