@@ -24,7 +24,7 @@ from matchday.operators.graph import connected_components
 
 #: Buckets in which shingles are counted, to tell the very common ones from the rest.
 BUCKETS = 1 << 18
-#: Bits of a bitmap. Long texts fill theirs, which weakens the bound but loses nothing.
+#: Least bits of a bitmap. Larger sets have more, at least two for each shingle: a full bitmap tells nothing.
 BITS = 4096
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -81,11 +81,42 @@ def shingles(text: bytes | None, width: int) -> np.ndarray:
 
 
 def bitmap(hashes: np.ndarray) -> bytes:
-    bits = np.zeros(BITS, np.uint8)
-    bits[(hashes & np.uint64(BITS - 1)).astype(np.int64)] = 1
+    size = max(BITS, 1 << (2 * len(hashes) - 1).bit_length()) if len(hashes) else BITS
+    bits = np.zeros(size, np.uint8)
+    bits[(hashes & np.uint64(size - 1)).astype(np.int64)] = 1
     return np.packbits(bits).tobytes()
 
 
+class Bitmaps:
+    """Bitmaps of several sizes. A larger one is folded to the size of a smaller one before they are compared."""
+
+    def __init__(self, bitmaps: list[bytes]):
+        self.width = np.array([len(b) // 8 for b in bitmaps], np.int64)
+        self.place, self.rows = np.zeros(len(bitmaps), np.int64), {}
+        for width in np.unique(self.width):
+            own = np.flatnonzero(self.width == width)
+            self.place[own] = np.arange(len(own))
+            self.rows[width] = np.frombuffer(b"".join(bitmaps[i] for i in own), np.uint64).reshape(len(own), width)
+
+    def of(self, at: np.ndarray, width: int, folded: int) -> np.ndarray:
+        rows = self.rows[width][self.place[at]]
+        while rows.shape[1] > folded:
+            half = rows.shape[1] // 2
+            rows = rows[:, :half] | rows[:, half:]
+        return rows
+
+    def differ(self, at: np.ndarray, other: Bitmaps, there: np.ndarray) -> np.ndarray:
+        """How many bits differ between each of ``at`` and its partner in ``there`` (or the only one there)."""
+        out, there = np.zeros(len(at), np.int64), np.broadcast_to(there, len(at))
+        widths = self.width[at] << 32 | other.width[there]
+        for both in np.unique(widths):
+            own, mine, theirs = np.flatnonzero(widths == both), both >> 32, both & 0xFFFFFFFF
+            single = there[own[:1]] if (there == there[0]).all() else there[own]
+            x = self.of(at[own], mine, min(mine, theirs)) ^ other.of(single, theirs, min(mine, theirs))
+            out[own] = np.bitwise_count(x).sum(axis=1, dtype=np.int64)
+        return out
+
+
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """For each bucket of shingles, how far above the mean its count is, in powers of two."""
 
@@ -171,7 +202,7 @@ def unlinked_pairs(percent: int):
         tile = tile.sort_by("n_shingles")
         doc, size, cluster, block = (tile[c].to_numpy() for c in ("doc_id", "n_shingles", "cluster", "block"))
         across = key[1] != key[2]
-        bits = np.frombuffer(b"".join(tile["bits"].to_pylist()), np.uint64).reshape(len(doc), -1)
+        bits = Bitmaps(tile["bits"].to_pylist())
         left, right = [], []
         for i in range(len(doc) - 1):
             end = int(np.searchsorted(size, size[i] * 100 // percent, "right"))
@@ -179,7 +210,7 @@ def unlinked_pairs(percent: int):
             at = np.flatnonzero(new & (block[i + 1 : end] != block[i]) if across else new) + i + 1
             if not len(at):
                 continue
-            differ = np.bitwise_count(bits[at] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            differ = bits.differ(at, bits, np.array([i]))
             both = size[at] + size[i]
             at = at[(both - differ) // 2 * (100 + percent) >= percent * both]
             left.append(np.full(len(at), doc[i]))
@@ -259,8 +290,8 @@ def possible(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def allowed(a: pa.Array, b: pa.Array, both: pa.Array) -> pa.Array:
-        x, y = (np.frombuffer(b"".join(v.to_pylist()), np.uint64).reshape(len(v), -1) for v in (a, b))
-        differ, both = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64), both.to_numpy()
+        at, both = np.arange(len(both)), both.to_numpy()
+        differ = Bitmaps(a.to_pylist()).differ(at, Bitmaps(b.to_pylist()), at)
         return pa.array((both - differ) // 2 * (100 + percent) >= percent * both)
 
     # sizes first: bitmaps are a hundred times as wide, and few pairs are near in size

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.llm.storage import kept, written
+from matchday.llm.storage import free_memory, kept, written
 from matchday.llm.words_bpe import WordBpe
 
 REGION, ISLANDS, EPOCHS = 8192, 2, 2
@@ -88,7 +88,7 @@ def pieces_of(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
                 out.append([{"start": i * capacity, "length": len(p) // 4, "ids_crc32": zlib.crc32(p)} for i, p in enumerate(parts)])
             yield pa.array(out, kind)
             del batch, out
-            pa.default_memory_pool().release_unused()  # executors have little memory beside the JVM
+            free_memory()
 
     cuts = docs.select("doc_id", cut(F.coalesce(F.col("text"), F.lit(""))).alias("cuts"))
     return cuts.select("doc_id", F.posexplode("cuts").alias("piece", "cut")).select("doc_id", "piece", "cut.*")

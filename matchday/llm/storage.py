@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 import uuid
 from collections.abc import Callable
@@ -74,11 +76,21 @@ def kept(key: str, make: Callable[[], Any]) -> Any:
     return _kept[key]
 
 
+def free_memory() -> None:
+    """Return to the system what Arrow and the C library hold back; executors have little beside the JVM."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def let_go() -> None:
     """Free what earlier operators left in this Python worker, which Spark uses for many tasks.
 
-    Operators that keep nothing call it with each batch: a tokenizer's caches and the memory
-    that Arrow holds back would otherwise add to their own needs.
+    Operators that keep nothing call it with each batch: a tokenizer's caches would otherwise
+    add to their own needs.
     """
-    _kept.clear()
-    pa.default_memory_pool().release_unused()
+    if _kept:
+        _kept.clear()
+        gc.collect()  # the caches refer to each other
+    free_memory()

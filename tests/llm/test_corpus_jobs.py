@@ -367,3 +367,18 @@ def test_documents_of_a_crowded_tile_group_alike(spark, monkeypatch):
     found = jaccard_join.group_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(20)} | {20: 5}
     assert called
+
+
+def test_bitmaps_never_understate_an_overlap():
+    rng = np.random.default_rng(9)
+    pool = jaccard_join.mixed(np.arange(1, 40_000, dtype=np.uint64))
+    sets = [np.sort(rng.choice(pool, n, replace=False)) for n in (1, 900, 2047, 2049, 2600, 5000, 9000, 20_000)]
+    sets.append(np.union1d(sets[3][:2000], sets[1]))
+    bits, every = jaccard_join.Bitmaps([jaccard_join.bitmap(s) for s in sets]), np.arange(len(sets))
+    for i, s in enumerate(sets):
+        common = np.array([len(np.intersect1d(s, t)) for t in sets])
+        total = np.array([len(s) + len(t) for t in sets])
+        for differ in (bits.differ(every, bits, np.array([i])), bits.differ(every, bits, np.full(len(sets), i))):
+            assert ((total - differ) // 2 >= common).all() and differ[i] == 0
+    unlike = bits.differ(np.array([5]), bits, np.array([6]))[0]
+    assert (14_000 - unlike) / 2 < 0.6 * 9000
