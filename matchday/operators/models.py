@@ -151,8 +151,8 @@ def runs_of_equal_values(rows: DataFrame, key: str, order: list[str], value: str
 
     ``rows`` must be distinct on ``(key, *order)``. Returns one row per run:
     ``key``, ``value``, the ``order`` columns of its first row prefixed
-    ``start_``, ``size`` (rows in the run) and ``next_start_<order[0]>`` (the
-    first ``order`` column of the next run of the key, NULL for the last).
+    ``start_``, ``size`` (rows in the run), ``end_<order[0]>`` (of its last row) and
+    ``next_start_<order[0]>`` (of the next run's first row, NULL for the last run).
 
     Gaps and islands without a window per key: the rows are range-partitioned
     on ``(key, *order)``, so a key with a huge number of rows is spread over
@@ -195,11 +195,12 @@ def runs_of_equal_values(rows: DataFrame, key: str, order: list[str], value: str
     # The run a start row ends: the run of the row just before it (same key only).
     t = t.withColumn("_prev_run", F.coalesce(F.lag("_run").over(w), F.col("_carry_start"))).checkpoint()
 
-    runs = t.groupBy(key, "_run").agg(F.first(value).alias(value), F.count("*").alias("size"))
+    runs = t.groupBy(key, "_run").agg(F.first(value).alias(value), F.count("*").alias("size"), F.max(order[0]).alias("end"))
     ends = t.where(F.col("_start").isNotNull() & prev.isNotNull() & (prev["k"] == F.col(key))).select(
         F.col(key), F.col("_prev_run").alias("_run"), F.col(order[0]).alias(f"next_start_{order[0]}")
     )
     out = runs.join(ends, [key, "_run"], "left")
     return out.select(
-        key, value, *[F.col(f"_run.{c}").alias(f"start_{c}") for c in order], "size", f"next_start_{order[0]}"
+        key, value, *[F.col(f"_run.{c}").alias(f"start_{c}") for c in order], "size",
+        F.col("end").alias(f"end_{order[0]}"), f"next_start_{order[0]}",
     )

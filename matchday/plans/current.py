@@ -84,12 +84,16 @@ def publish_complete_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- gold from the newest answers -----------------------------------------------------------
 
 
-def newest_answers(responses: DataFrame, feed: str) -> DataFrame:
-    """The newest final array answer of a feed for each requested league: its run and response id."""
+def newest_answers(responses: DataFrame, feed: str, per_run: bool = False) -> DataFrame:
+    """The newest final array answer of a feed for each requested league: its run and response id.
+
+    With ``per_run``, the newest of each run.
+    """
     rows = responses.where((F.col("feed") == feed) & F.col("league_id").isNotNull())
     finals = attempts.usable(attempts.final_attempts(rows, with_body_kind=True), "array")
     newest = F.max_by(F.struct("run_id", "response_id"), F.struct("fetched_at", "response_id"))
-    answers = finals.groupBy(F.col("league_id").alias("requested_league")).agg(newest.alias("a"))
+    keys = [F.col("league_id").alias("requested_league"), *([F.col("run_id").alias("run")] if per_run else [])]
+    answers = finals.groupBy(*keys).agg(newest.alias("a"))
     return landed(answers.select("requested_league", "a.*"))
 
 
