@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.llm.storage import let_go, matching, written
+from matchday.llm.storage import let_go, matching, small_batches, written
 from matchday.operators.graph import connected_components
 
 #: Buckets in which shingles are counted, to tell the very common ones from the rest.
@@ -129,7 +129,8 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
         some = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(counts[some], pa.int64())], ["bucket", "n"])
 
-    sums = docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    with small_batches(docs.sparkSession):
+        sums = docs.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(BUCKETS)
     counts[sums["bucket"].to_numpy()] = sums["n"].to_numpy()
     return np.clip(np.log2(counts / max(counts.mean(), 1) + 1), 0, 15).astype(np.uint8)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchday.llm.storage import let_go
+from matchday.llm.storage import let_go, small_batches
 
 GRAMS = 1 << 16
 #: ASCII letters in lower case, bytes of other letters as they are, all else one blank.
@@ -112,7 +112,8 @@ def train(labelled: DataFrame) -> LanguageModel:
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams, pa.int32()), pa.array(own[grams], pa.int64())], ["lang", "gram", "n"])
 
     usable = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sums = usable.mapInArrow(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    with small_batches(labelled.sparkSession):
+        sums = usable.mapInArrow(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(sums["lang"].to_pylist()))
     counts = np.zeros((len(languages), GRAMS))
     rows = np.searchsorted(np.array(languages, dtype=object), sums["lang"].to_numpy()) if languages else []

@@ -6,7 +6,8 @@ import ctypes
 import gc
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -21,6 +22,22 @@ def shared_path(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+#: Rows that go to a Python worker at once. Spark's own 10,000 whole texts fill much memory on both sides.
+BATCH = 1000
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send BATCH rows at once to the Python workers of what runs inside."""
+    before = spark.conf.get(BATCH_CONF)
+    spark.conf.set(BATCH_CONF, str(BATCH))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_CONF, before)
+
+
 def written(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` once to the shared folder and read it from there.
 
@@ -28,7 +45,8 @@ def written(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     ``rows_per_file``, costly work on few bytes can be spread over more tasks.
     """
     path = shared_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").option("maxRecordsPerFile", rows_per_file).parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.option("compression", "zstd").option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
