@@ -24,7 +24,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, model)
-    return found.where("not unfamiliar").select(*docs.columns)
+    return written(found.where("not unfamiliar").select(*docs.columns), "known-languages")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that quote benchmark items at length."""
     found = decontamination.find_benchmark(docs, read_table(spark, tables_dir, "benchmark"))
-    return found.where(~F.col("contaminated")).select(*docs.columns)
+    return written(found.where(~F.col("contaminated")).select(*docs.columns), "without-benchmarks")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
