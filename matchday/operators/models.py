@@ -204,3 +204,21 @@ def runs_of_equal_values(rows: DataFrame, key: str, order: list[str], value: str
         key, value, *[F.col(f"_run.{c}").alias(f"start_{c}") for c in order], "size",
         F.col("end").alias(f"end_{order[0]}"), f"next_start_{order[0]}",
     )
+
+
+def numbered(rows: DataFrame, key: str, order: list[str], name: str) -> DataFrame:
+    """Add ``name``: the place of each row within its ``key``, from 1, in ascending ``order``, nulls first.
+
+    The rows are range-partitioned, so a key with most of them is spread over many tasks. Each
+    task numbers its own rows; a table of one row per key and partition says where it starts.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(spark)
+    ranged = rows.repartitionByRange(partitions, key, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy(key, "_pid").agg(F.count("*").alias("_n"))
+    starts = counts.select(key, "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy(key, "_pid").orderBy(*order))
+    placed = ranged.withColumn("_own", own).join(starts, [key, "_pid"])
+    return placed.select(*rows.columns, (F.col("_before") + F.col("_own")).alias(name))

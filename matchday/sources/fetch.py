@@ -55,15 +55,16 @@ def http_transport(hosts: dict[str, str], keys: dict[str, str], key_header: str
 
     def get(provider: str, path: str, timeout_s: float) -> Answer:
         import http.client
+        from contextlib import closing
 
         key = keys.get(provider, "")
         if provider == "api2" and key:
             path = f"{path}&APIkey={key}"
         try:
-            conn = http.client.HTTPSConnection(hosts[provider], timeout=timeout_s)
-            conn.request("GET", path, headers={key_header: key})
-            res = conn.getresponse()
-            body = res.read().decode("utf-8", errors="replace")
+            with closing(http.client.HTTPSConnection(hosts[provider], timeout=timeout_s)) as conn:
+                conn.request("GET", path, headers={key_header: key})
+                res = conn.getresponse()
+                body = res.read().decode("utf-8", errors="replace")
             return (res.status, body, None if res.status == 200 else f"HTTP {res.status}")
         except Exception as exc:
             text = f"{type(exc).__name__}: {exc}"
