@@ -1,10 +1,11 @@
 """Remove passages that occur more than once anywhere in a corpus, exact to the byte.
 
-Content-defined phrases play the part of a parse: each string of the sought length belongs
-to the smallest hash of the short strings in it, so equal strings meet under one key
-wherever they stand. Keys seen once are dropped while rows are still narrow. Only phrases
-whose key comes back are sorted against each other. A key with many phrases, such as that of
-a licence text, is dealt out in parts, which exchange only hashes and their counts.
+Each string of the sought length belongs to the smallest hash of the short strings in it, so
+equal strings meet under one key wherever they stand. Keys seen once are dropped while rows
+are still narrow. The text around keys that come back is shuffled by key, and each task finds
+its repeated strings by prefix-free parsing (see :mod:`matchday.llm.phrase_order`). A key with
+much text, such as that of a licence, is dealt out in parts, which exchange only hashes of
+their strings and how often those occur.
 """
 
 from __future__ import annotations
@@ -16,43 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchday.llm.phrase_order import TRIGGER, repeated_starts, string_hashes
 from matchday.llm.storage import matching, written
 
 #: Bytes of the short strings whose smallest hash names a phrase.
 SHORT = 96
-BASE = 0xD1342543DE82EF95
-VALUES = np.random.default_rng(5).integers(0, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 #: Bytes that are hashed at once.
 BLOCK = 1 << 20
-#: Bytes of phrases that one comparison sorts at once, unless a single key has more.
-COMPARED = 1 << 24
+#: Bytes of phrases that are parsed and put in order at once, unless a single key has more.
+COMPARED = 1 << 22
 #: Bytes of a key's phrases from which on they are dealt out in parts of about this size.
 PART = 1 << 18
 
 
-def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes from each position on, by doubling."""
-    hashes, have, out, done, at = VALUES[data], 1, None, 0, length
-    while at:
-        if at & 1:
-            if out is None:
-                out = hashes
-            else:
-                n = len(hashes) - done
-                out = _joined(out[:n], hashes[done : done + n], have) if n > 0 else out[:0]
-            done += have
-        at >>= 1
-        if at:
-            hashes = _joined(hashes[: max(len(hashes) - have, 0)], hashes[have:], have)
-            have *= 2
-    return out[: max(len(data) - length + 1, 0)]
-
-
-def _joined(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
-    x = (left ^ (left >> np.uint64(29))) * np.uint64(BASE) + right + np.uint64(size)
-    return x ^ (x >> np.uint64(32))
-
-
 def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` neighbours, from minima that run within blocks."""
     blocks = -(-len(x) // width)
@@ -85,14 +62,6 @@ def phrases(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return tuple(np.concatenate(x) if x else empty for x in (keys, starts, ends, again))
 
 
-def repeated_starts(contexts: list[bytes], length: int) -> list[np.ndarray]:
-    """For each context, which of its strings of ``length`` bytes occur twice among all."""
-    hashes = [string_hashes(np.frombuffer(c, np.uint8), length) for c in contexts]
-    joined = np.concatenate(hashes)
-    _, inverse, counts = np.unique(joined, return_inverse=True, return_counts=True)
-    return np.split(counts[inverse] > 1, np.cumsum([len(h) for h in hashes])[:-1])
-
-
 def tallied(part: pa.Table, length: int) -> pa.Table:
     """How often each string starts in one part of a key's phrases."""
     key, number = part["key"][0].as_py(), part["part"][0].as_py()
@@ -131,8 +100,10 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     A byte goes if a string of ``length`` bytes over it also starts at another place of the
     corpus, be it in the same document. Strings never cross documents. Only documents that
     lose something have a row; null and shorter texts lose nothing. ``doc_id`` is an integer
-    and tells documents apart.
+    and tells documents apart. ``length`` must exceed the few bytes of a trigger.
     """
+    if length <= TRIGGER:
+        raise ValueError(f"length must be greater than {TRIGGER}")
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).where(F.octet_length("text") >= length)
     phrase = pa.struct([("key", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("again", pa.bool_())])

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from matchday.llm import decontamination, exact_dedup, jaccard_join, language_id, packing, pseudonyms, quality, queries, repeated_text, sharding, token_counts
+from matchday.llm import decontamination, exact_dedup, jaccard_join, language_id, packing, phrase_order, pseudonyms, quality, queries, repeated_text, sharding, token_counts
 
 SCHEMA = "doc_id long, text string, lang string, score string, items string"
 
@@ -326,6 +326,19 @@ def test_repeated_bytes_go(docs, empty, texts):
     assert repeated_text.remove_repeats(empty).collect() == []
 
 
+def test_repeated_strings_by_parsing():
+    rng = random.Random(1)
+    for _ in range(200):
+        size = rng.choice([9, 12, 50, 130])
+        letters = rng.choice([b"a", b"ab", b"\0\1", b"abcdefgh ", bytes(range(256))])
+        base = [bytes(rng.choice(letters) for _ in range(rng.randint(size, 500))) for _ in range(3)]
+        made = [b"".join(rng.choice(base)[rng.randint(0, 60) :] for _ in range(rng.randint(1, 4))) for _ in range(rng.randint(1, 9))]
+        made = [t * rng.randint(1, 2) for t in made if len(t) >= size]
+        counts = Counter(t[i : i + size] for t in made for i in range(len(t) - size + 1))
+        found = phrase_order.repeated_starts(made, size) if made else []
+        assert [f.tolist() for f in found] == [[counts[t[i : i + size]] > 1 for i in range(len(t) - size + 1)] for t in made]
+
+
 def test_phrases_of_a_common_key_are_dealt_out(spark, docs, monkeypatch):
     kept = lambda: {r.doc_id: (r.spans, bytes(r.kept)) for r in repeated_text.remove_repeats(docs, 50).collect()}
     whole, sizes, tally = kept(), spark.sparkContext.accumulator(0), repeated_text.spans_of_common_keys
