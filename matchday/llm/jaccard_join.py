@@ -258,7 +258,7 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFra
     signed = written(signatures(docs, width, percent), "signatures")
     # equal sets are one class from here on, under its smallest document
     classes = written(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first")), "classes")
-    firsts = signed.join(classes, signed.doc_id == classes["first"], "left_semi")
+    firsts = matching(signed, classes.select(F.col("first").alias("doc_id")))
     rows = firsts.select(F.col("doc_id").cast("long").alias("doc_id"), F.explode("prefix").alias("tile"))
     tiles = written(rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(shared_tiles, "doc_id long, tile long"), "tiles")
     heads = tiles.groupBy("tile").agg(F.min("doc_id").alias("src"))
