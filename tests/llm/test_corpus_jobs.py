@@ -160,6 +160,13 @@ def test_a_long_credential_is_replaced_as_a_whole(spark):
     assert len(new) == len(text) and new.endswith(" end") and "aB3x" * 3 not in new
 
 
+def test_long_rows_of_groups_that_pass_as_cards(spark):
+    text = "8888 " * 20_000  # made up: every four groups pass Luhn's check, so they are one long value
+    row = pseudonyms.pseudonymise(spark.createDataFrame([(1, text)], "doc_id int, text string"), "key").first()
+    assert row.n_values == 1 and row.kinds == ["card"]
+    assert row.text != text and re.sub(r"\d", "8", row.text) == text
+
+
 def test_number_permutation_is_one_to_one(spark):
     moved = spark.range(12 * 17).select(pseudonyms.permute_number(F.col("id"), (12, 17), "key").alias("n")).collect()
     assert sorted(r.n for r in moved) == list(range(12 * 17))
