@@ -71,13 +71,19 @@ def run_stream(
             raise query.exception()
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+#: Bytes of files in a micro-batch. Each batch has its own writes and publications, whatever
+#: its size, so a backlog of many small files is taken in few batches.
+BATCH_BYTES = 1 << 30
+
+
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A Parquet table read as a stream of its files, in arrival (file) order.
 
+    A micro-batch takes files up to ``batch_bytes``, and at least one.
     ``path`` may be a folder of files or a single file; a single file is streamed
     from its folder with a file-name filter, since file streams watch folders.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     files = spark.read.schema(schema).parquet(path).inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").rsplit("/", 1)[-1]):
         folder, name = path.rstrip("/").rsplit("/", 1)
@@ -85,9 +91,9 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(path)
 
 
-def response_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def response_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The response log read as a stream."""
-    return file_stream(spark, path, schemas.RESPONSES, files_per_batch)
+    return file_stream(spark, path, schemas.RESPONSES, batch_bytes)
 
 
 # -- exactly once per response -------------------------------------------------------

@@ -118,3 +118,20 @@ def test_rerunning_a_drained_stream_adds_nothing(spark, tmp_path):
     again = rows_of_spark(streams.stream_dedup_responses(spark, folder))
     assert first == again
     assert len(first) == len({r[0] for r in first})
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, tmp_path):
+    folder = split_tables(data_dir("sf0.001"), str(tmp_path), parts=5)
+    path = f"{folder}/api2_standings.parquet"
+
+    def rows_by_batch(**size):
+        rows = {}
+        stream = streams.file_stream(spark, path, spark.read.parquet(path).schema, **size)
+        streams.run_stream(stream, lambda batch, n: rows.update({n: batch.count()}), str(tmp_path / f"checkpoint{len(size)}"))
+        return list(rows.values())
+
+    whole = pq.read_table(path).num_rows
+    assert rows_by_batch() == [whole]
+    # a file beyond the size still gets a batch of its own
+    small = rows_by_batch(batch_bytes=1)
+    assert len(small) == 5 and sum(small) == whole
