@@ -120,8 +120,10 @@ def keep_new_responses(spark: SparkSession, batch: DataFrame, batch_id: int, roo
     outputs.
     """
     seen_path, archive_path = f"{root}/seen_ids", f"{root}/archive"
+    # Bodies are small when packed but slow to parse, so they are dealt out by cores, not by bytes.
     rows = (
-        batch.dropDuplicates(["response_id"])
+        batch.repartition(2 * spark.sparkContext.defaultParallelism, "response_id")
+        .dropDuplicates(["response_id"])
         .withColumn("day", utc_day(F.col("fetched_at")))
         .withColumn("month", F.date_format(F.col("day"), "yyyy-MM"))
     )
@@ -136,6 +138,7 @@ def keep_new_responses(spark: SparkSession, batch: DataFrame, batch_id: int, roo
     kept = spark.read.parquet(batch_path(archive_path, batch_id))
     (
         kept.select("response_id", "day", "month", F.lit(batch_id).cast("bigint").alias("batch_id"))
+        .repartition("month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month", "batch_id")
