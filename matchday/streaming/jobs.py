@@ -182,9 +182,11 @@ _REJECTS = T.StructType(
 
 def _rejected_bodies(rows: DataFrame, wanted: str) -> DataFrame:
     kind = F.col("body_kind")
+    reason = F.when(kind == "invalid_json", "invalid_json").when(kind != wanted, f"not_{wanted}")
+    # A filter on the reason would move below the parse and repeat it in each of its branches.
     return attempts.classify(rows.where(F.col("status") == 200)).select(
-        "response_id", "run_id", "feed", F.when(kind == "invalid_json", "invalid_json").when(kind != wanted, f"not_{wanted}").alias("reason")
-    ).where(F.col("reason").isNotNull())
+        "response_id", "run_id", "feed", F.explode(F.array_compact(F.array(reason))).alias("reason")
+    )
 
 
 def stream_ingest_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
