@@ -10,6 +10,7 @@ import pytest
 
 import bruteforce as bf
 from conftest import data_dir, rows_of_duckdb, rows_of_spark
+from matchday.operators import flatten
 from matchday.plans import ingest, warehouse
 from matchday.plans import sql as reference_sql
 from matchday.streaming import jobs as streams
@@ -135,3 +136,16 @@ def test_a_backlog_of_small_files_is_one_batch(spark, tmp_path):
     # a file beyond the size still gets a batch of its own
     small = rows_by_batch(batch_bytes=1)
     assert len(small) == 5 and sum(small) == whole
+
+
+def test_bodies_of_a_small_batch_are_dealt_out(spark, tmp_path):
+    batch = spark.read.parquet(f"{data_dir('sf0.001')}/feed_responses.parquet")
+    kept = streams.keep_new_responses(spark, batch, 0, str(tmp_path))
+    assert len(kept.inputFiles()) > 1
+    assert kept.count() == batch.select("response_id").distinct().count()
+
+
+def test_each_body_is_parsed_once(spark):
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/feed_responses.parquet")
+    for rows in (streams._rejected_bodies(log, "array"), flatten.array_elements(log, ["run_id"]), flatten.envelope_items(log, ["run_id"])):
+        assert rows._jdf.queryExecution().executedPlan().toString().count("parseJson(") == 1
