@@ -402,3 +402,16 @@ def test_bitmaps_never_understate_an_overlap():
             assert ((total - differ) // 2 >= common).all() and differ[i] == 0
     unlike = bits.differ(np.array([5]), bits, np.array([6]))[0]
     assert (14_000 - unlike) / 2 < 0.6 * 9000
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_evolution_needs_fewer_sequences_than_best_fit(seed):
+    rng, lengths = np.random.default_rng(seed), []
+    for _ in range(20):  # three pieces fill a sequence, which best fit doesn't find
+        a = int(rng.integers(380, 490))
+        b = int(rng.integers(251, (1000 - a) // 2 + 1))
+        lengths += [a, b, 1000 - a - b]
+    lengths.sort(reverse=True)
+    numbers = packing.evolve(lengths, [], 1000, seed)
+    assert max(np.bincount(numbers, weights=lengths)) <= 1000
+    assert max(numbers) + 1 < len(packing.Packing(lengths, 1000).best_fit(list(range(60))).bins)
