@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -318,6 +319,36 @@ def test_packing_holds_every_token_once(docs, empty, texts):
     assert packing.pack(empty, token_file("word_bpe_49k.json")).collect() == []
 
 
+def test_words_are_encoded_once_whatever_their_case_and_marks():
+    from tokenizers import Tokenizer
+
+    path = token_file("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    asked, merge = [], encoder.bpe.merge
+    encoder.bpe.merge = lambda word: asked.append(word) or merge(word)
+    library = Tokenizer.from_file(path)
+    for text in ("Orchard, orchard (ORCHARD orchard!", "orchard. Orchard", "Élan élan; ΟΔΟΣ οδος. it's"):
+        (ids,) = encoder.encode(pa.array([text]))
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert asked.count("orchard") == 2  # alone, and behind the bracket
+
+
+def test_a_full_table_of_words_forgets_rare_ones():
+    from tokenizers import Tokenizer
+
+    path = token_file("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read(), 60)
+    library = Tokenizer.from_file(path)
+    for n in range(40):
+        text = f"often, {'pqrs'[n % 4] * (n + 1)}x {n} Often."
+        (ids,) = encoder.encode(pa.array([text]))
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(encoder.ids) <= 60
+    assert "often" in encoder.row and "px" not in encoder.row
+
+
 def test_repeated_bytes_go(docs, empty, texts):
     size, data = 50, {i: (t or "").encode() for i, t in texts.items()}
     counts = Counter(b[k : k + size] for b in data.values() for k in range(len(b) - size + 1))
